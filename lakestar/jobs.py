@@ -109,6 +109,20 @@ def profile_json(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_documents(docs, ["stg_file_name", "stg_file_row_number"], "doc")
 
 
+def incremental_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly re-runnable loads from 2005-04-01 to 2025-07-01; returns every handled version.
+
+    Runs already committed in the warehouse are skipped, so calling this again (or after a
+    stop) resumes instead of reloading.
+    """
+    from lakestar.sources.incremental import IncrementalLoader, quarter_starts
+
+    p = _pipe(spark, source_dir)
+    loader = IncrementalLoader(spark, p.landed(), p.wh.layer_path("incremental"))
+    log = loader.run_all(quarter_starts("2005-04-01", "2025-07-01"))
+    return log.select("cutoff", "file_name", "last_modified", "action", "documents")
+
+
 # ---------------------------------------------------------------- repair
 
 

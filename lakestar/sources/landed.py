@@ -44,6 +44,18 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LANDED_SCHEMA.names)
 
 
+def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """Evaluate ``exprs`` exactly once per row.
+
+    Catalyst inlines projected aliases into later filters and projections, which would run
+    an expensive expression (a JSON parse, an array conversion) once per reference.  Values
+    produced by a generator cannot be inlined, so each expression goes through a
+    one-element ``inline``.
+    """
+    packed = F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()])))
+    return df.select(*keep, packed)
+
+
 def parse_versions(landed: DataFrame) -> DataFrame:
     """Parse every landed row once.
 
@@ -52,24 +64,21 @@ def parse_versions(landed: DataFrame) -> DataFrame:
     ``docs`` (the documents: the array's elements, or the value itself) and ``loadable``.
     Keeps ``content`` so rejected texts can still be diagnosed.
     """
+    base = ["file_name", "last_modified", "content"]
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("content"), F.lit(","), F.lit(_END_MARKER), F.lit("]")))
-    well_formed = (
-        wrapped.isNotNull()
-        & (V.get(wrapped, "$[1]", "string") == F.lit(_END_VALUE))
-        & V.get(wrapped, "$[2]").isNull()
-    )
-    value = F.when(well_formed, V.get(wrapped, "$[0]"))
-    parsed = landed.select(
-        "file_name",
-        "last_modified",
-        "content",
-        F.md5(F.col("content")).alias("content_md5"),
-        F.octet_length(F.col("content")).cast("bigint").alias("size"),
-        value.alias("value"),
+    step = _once(
+        landed,
+        [*base, F.md5(F.col("content")).alias("content_md5"), F.octet_length(F.col("content")).cast("bigint").alias("size")],
+        _w=wrapped,
     )
-    docs = F.coalesce(V.array("value"), F.when(F.col("value").isNotNull(), F.array(F.col("value"))))
-    with_docs = parsed.withColumn("docs", docs)
-    return with_docs.withColumn("loadable", _loadable(F.col("value"), F.col("docs")))
+    keep = [*base, "content_md5", "size"]
+    w = F.col("_w")
+    well_formed = w.isNotNull() & (V.get(w, "$[1]", "string") == F.lit(_END_VALUE)) & V.get(w, "$[2]").isNull()
+    step = _once(step, keep, value=F.when(well_formed, V.get(w, "$[0]")))
+    value = F.col("value")
+    docs = F.coalesce(V.array(value), F.when(value.isNotNull(), F.array(value)))
+    step = _once(step, [*keep, "value"], docs=docs)
+    return _once(step, [*keep, "value", "docs"], loadable=_loadable(F.col("value"), F.col("docs")))
 
 
 def has_roots(doc: Column) -> Column:
