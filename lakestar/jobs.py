@@ -380,3 +380,10 @@ def unlisted_deliverers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def venue_city_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.venue_city_conflicts(_matches(spark, source_dir))
+
+
+def result_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per match: probability that the first-listed team wins, from pre-match attributes."""
+    from lakestar.plans.model import result_model as fit_and_score
+
+    return fit_and_score(_matches(spark, source_dir))
