@@ -118,43 +118,60 @@ def _dismissal_rows(balls: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def _batting_events(b: DataFrame, keep: list[str]) -> DataFrame:
+    """One pass over the deliveries: a batting event per ball plus one event per wicket entry.
+
+    Both kinds come from the same row through one ``explode``, so the documents are scanned
+    and flattened once.  Batting events carry the ball's figures; wicket events carry the
+    dismissed name, the kind and the entry's position (over, ball, entry index).
+    """
+    wide = has_extra("wides")
+    runs = F.col("runs_batter")
+    batting = F.array(
+        F.struct(
+            F.col("batter").alias("name"),
+            F.lit(True).alias("is_ball"),
+            runs.alias("runs"),
+            F.when(~wide, 1).otherwise(0).alias("ball"),
+            F.when(runs == 4, 1).otherwise(0).alias("four"),
+            F.when(runs == 6, 1).otherwise(0).alias("six"),
+            F.lit(None).cast("string").alias("kind"),
+            F.lit(None).cast("int").alias("wicket_index"),
+        )
+    )
+    outs = F.transform(
+        F.coalesce(F.col("wickets"), F.array()),
+        lambda w, i: F.struct(
+            w["player_out"].alias("name"),
+            F.lit(False).alias("is_ball"),
+            F.lit(None).cast("bigint").alias("runs"),
+            F.lit(0).alias("ball"),
+            F.lit(0).alias("four"),
+            F.lit(0).alias("six"),
+            w["kind"].alias("kind"),
+            i.alias("wicket_index"),
+        ),
+    )
+    events = b.select(*keep, F.explode(F.concat(batting, outs)).alias("_e"))
+    return events.select(*keep, "_e.*").filter(F.col("name").isNotNull())
+
+
 def batter_totals(raw: DataFrame) -> DataFrame:
     """Batting record per batter, batting team and match type."""
     b = ball_by_ball(raw)
-    wide = has_extra("wides")
-    batting = b.select(
-        F.col("batter").alias("name"),
-        "team",
-        "match_type",
-        F.struct(*DOC_ID).alias("doc"),
-        F.when(~wide, 1).otherwise(0).alias("ball"),
-        F.col("runs_batter").alias("runs"),
-        F.when(F.col("runs_batter") == 4, 1).otherwise(0).alias("four"),
-        F.when(F.col("runs_batter") == 6, 1).otherwise(0).alias("six"),
-        F.lit(0).alias("out"),
-    )
-    outs = _dismissal_rows(b, ["team", "match_type"]).select(
-        F.col("player_out").alias("name"),
-        "team",
-        "match_type",
-        F.lit(None).cast(batting.schema["doc"].dataType).alias("doc"),
-        F.lit(0).alias("ball"),
-        F.lit(None).cast("bigint").alias("runs"),
-        F.lit(0).alias("four"),
-        F.lit(0).alias("six"),
-        F.when(F.coalesce(F.col("kind") != "retired hurt", F.lit(True)), 1).otherwise(0).alias("out"),
-    )
-    events = batting.unionByName(outs).filter(F.col("name").isNotNull())
+    events = _batting_events(b, [*DOC_ID, "team", "match_type"])
+    out = F.when(~F.col("is_ball") & F.coalesce(F.col("kind") != "retired hurt", F.lit(True)), 1).otherwise(0)
     # Pre-aggregate per document so the distinct match count is a plain count afterwards.
-    per_doc = events.groupBy("name", "team", "match_type", "doc").agg(
+    per_doc = events.groupBy("name", "team", "match_type", *DOC_ID).agg(
+        F.max("is_ball").alias("batted"),
         F.sum("ball").alias("ball"),
         F.sum("runs").alias("runs"),
         F.sum("four").alias("four"),
         F.sum("six").alias("six"),
-        F.sum("out").alias("out"),
+        F.sum(out).alias("out"),
     )
     return per_doc.groupBy(F.col("name").alias("batter"), "team", "match_type").agg(
-        F.count("doc").alias("matches"),
+        F.count_if("batted").alias("matches"),
         F.sum("ball").cast("bigint").alias("balls_faced"),
         F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"),
         F.sum("four").cast("bigint").alias("fours"),
@@ -357,13 +374,12 @@ def fielding_credits(raw: DataFrame) -> DataFrame:
     """Dismissals credited to fielders per kind; caught-and-bowled credits the bowler."""
     b = ball_by_ball(raw)
     w = b.select("bowler", F.explode("wickets").alias("_w"))
-    fielders = w.select(F.col("_w.kind").alias("kind"), F.explode(V.array("_w.fielders")).alias("_f")).select(
-        V.get("_f", "$.name", "string").alias("fielder"), "kind"
-    )
-    caught_and_bowled = w.filter(F.col("_w.kind") == "caught and bowled").select(
-        F.col("bowler").alias("fielder"), F.col("_w.kind").alias("kind")
-    )
-    credits = fielders.unionByName(caught_and_bowled).filter(F.col("fielder").isNotNull())
+    named = F.transform(V.array(F.col("_w.fielders")), lambda f: V.get(f, "$.name", "string"))
+    bowler = F.when(F.col("_w.kind") == "caught and bowled", F.array(F.col("bowler"))).otherwise(F.array())
+    credits = w.select(
+        F.col("_w.kind").alias("kind"),
+        F.explode(F.concat(F.coalesce(named, F.array().cast("array<string>")), bowler.cast("array<string>"))).alias("fielder"),
+    ).filter(F.col("fielder").isNotNull())
     return credits.groupBy("fielder", "kind").agg(F.count(F.lit(1)).alias("dismissals"))
 
 
@@ -393,38 +409,18 @@ def batting_partnerships(raw: DataFrame) -> DataFrame:
 def batting_scorecard(raw: DataFrame) -> DataFrame:
     """Each batter's runs, balls, boundaries and mode of dismissal in every innings."""
     b = ball_by_ball(raw)
-    keys = [*DOC_ID, "innings_index", "team"]
-    wide = has_extra("wides")
-    batting = b.select(
-        *keys,
-        F.col("batter").alias("name"),
-        F.col("runs_batter").alias("runs"),
-        F.when(~wide, 1).otherwise(0).alias("ball"),
-        F.when(F.col("runs_batter") == 4, 1).otherwise(0).alias("four"),
-        F.when(F.col("runs_batter") == 6, 1).otherwise(0).alias("six"),
-        F.lit(None).cast("string").alias("kind"),
-        F.lit(None).cast("struct<o:bigint,b:bigint,w:int>").alias("out_order"),
-    )
-    outs = _dismissal_rows(b, [*keys, "over_index", "ball_index"]).select(
-        *keys,
-        F.col("player_out").alias("name"),
-        F.lit(None).cast("bigint").alias("runs"),
-        F.lit(0).alias("ball"),
-        F.lit(0).alias("four"),
-        F.lit(0).alias("six"),
-        "kind",
-        F.struct(
-            F.col("over_index").alias("o"), F.col("ball_index").alias("b"), F.col("wicket_index").alias("w")
-        ).alias("out_order"),
+    events = _batting_events(b, [*DOC_ID, "innings_index", "team", "over_index", "ball_index"])
+    out_order = F.when(
+        ~F.col("is_ball"),
+        F.struct(F.col("over_index").alias("o"), F.col("ball_index").alias("b"), F.col("wicket_index").alias("w")),
     )
-    events = batting.unionByName(outs).filter(F.col("name").isNotNull())
     return events.groupBy(*DOC_ID, "innings_index", F.col("name").alias("batter")).agg(
         F.first("team").alias("team"),
         F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"),
         F.sum("ball").cast("bigint").alias("balls"),
         F.sum("four").cast("bigint").alias("fours"),
         F.sum("six").cast("bigint").alias("sixes"),
-        F.min_by("kind", "out_order").alias("how_out"),
+        F.min_by(F.col("kind"), out_order).alias("how_out"),
     ).select(*DOC_ID, "innings_index", "batter", "team", "runs", "balls", "fours", "sixes", "how_out")
 
 

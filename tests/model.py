@@ -446,3 +446,72 @@ def percentile_window(values, q, tolerance=0.01):
     target = math.ceil(q * n)
     lo, hi = max(1, math.floor(target - tolerance * n)), min(n, math.ceil(target + tolerance * n))
     return set(s[lo - 1 : hi])
+
+
+def _extras(d):
+    e = d.get("extras")
+    return e if isinstance(e, dict) else {}
+
+
+def batter_totals(repaired):
+    acc = defaultdict(lambda: [set(), 0, 0, 0, 0, 0])
+    for b in balls(repaired):
+        d = b["d"]
+        if d.get("batter") is not None:
+            row = acc[(d["batter"], b["team"], b["match_type"])]
+            row[0].add(b["doc"])
+            row[1] += 0 if "wides" in _extras(d) else 1
+            r = whole((d.get("runs") or {}).get("batter"))
+            row[2] += r or 0
+            row[3] += 1 if r == 4 else 0
+            row[4] += 1 if r == 6 else 0
+        for w in d.get("wickets") or []:
+            if w.get("player_out") is not None:
+                row = acc[(w["player_out"], b["team"], b["match_type"])]
+                row[5] += 1 if w.get("kind") != "retired hurt" else 0
+    return {k: (len(v[0]), v[1], v[2], v[3], v[4], v[5]) for k, v in acc.items()}
+
+
+def bowler_totals(repaired):
+    not_bowler = {"run out", "retired hurt", "retired out", "obstructing the field"}
+    acc = defaultdict(lambda: [set(), 0, 0, 0, 0, 0])
+    for b in balls(repaired):
+        d = b["d"]
+        if d.get("bowler") is None:
+            continue
+        e = _extras(d)
+        row = acc[(d["bowler"], b["bowling_team"], b["match_type"])]
+        row[0].add(b["doc"])
+        row[1] += 0 if ("wides" in e or "noballs" in e) else 1
+        row[2] += (whole((d.get("runs") or {}).get("batter")) or 0) + e.get("wides", 0) + e.get("noballs", 0)
+        row[3] += sum(1 for w in d.get("wickets") or [] if w.get("kind") not in not_bowler)
+        row[4] += 1 if "wides" in e else 0
+        row[5] += 1 if "noballs" in e else 0
+    return {k: (len(v[0]), v[1], v[2], v[3], v[4], v[5]) for k, v in acc.items()}
+
+
+def how_out(repaired):
+    out = {}
+    for b in balls(repaired):
+        key = b["doc"] + (b["innings"],)
+        d = b["d"]
+        if d.get("batter") is not None:
+            out.setdefault(key + (d["batter"],), None)
+        for w in d.get("wickets") or []:
+            name = w.get("player_out")
+            if name is not None and out.get(key + (name,)) is None and (key + (name, "done")) not in out:
+                out[key + (name,)] = w.get("kind")
+                out[key + (name, "done")] = True
+    return {k: v for k, v in out.items() if len(k) == 4}
+
+
+def fielding_credits(repaired):
+    c = Counter()
+    for b in balls(repaired):
+        for w in b["d"].get("wickets") or []:
+            for f in w.get("fielders") or [] if isinstance(w.get("fielders"), list) else []:
+                if isinstance(f, dict) and f.get("name") is not None:
+                    c[(f["name"], w.get("kind"))] += 1
+            if w.get("kind") == "caught and bowled" and b["d"].get("bowler") is not None:
+                c[(b["d"]["bowler"], w.get("kind"))] += 1
+    return dict(c)

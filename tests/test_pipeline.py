@@ -142,3 +142,24 @@ def test_approx_quantiles_within_tolerance(spark, case):
         assert r.innings == len(totals[r.match_type])
         assert r.p50 in model.percentile_window(totals[r.match_type], 0.5)
         assert r.p90 in model.percentile_window(totals[r.match_type], 0.9)
+
+
+def test_batting_and_bowling_records(spark, case):
+    src, _, repaired = case
+    cols = ["matches", "balls_faced", "runs", "fours", "sixes", "dismissals"]
+    got = {(r.batter, r.team, r.match_type): tuple(r[c] for c in cols) for r in jobs.batter_totals(spark, src).collect()}
+    assert got == model.batter_totals(repaired)
+    cols = ["matches", "balls", "runs_conceded", "wickets", "wides", "no_balls"]
+    got = {(r.bowler, r.team, r.match_type): tuple(r[c] for c in cols) for r in jobs.bowler_totals(spark, src).collect()}
+    assert got == model.bowler_totals(repaired)
+
+
+def test_scorecard_dismissals_and_fielding(spark, case):
+    src, _, repaired = case
+    got = {
+        (r.stg_file_name, r.stg_file_row_number, r.innings_index, r.batter): r.how_out
+        for r in jobs.batting_scorecard(spark, src).collect()
+    }
+    assert got == model.how_out(repaired)
+    credits = {(r.fielder, r.kind): r.dismissals for r in jobs.fielding_credits(spark, src).collect()}
+    assert credits == model.fielding_credits(repaired)
