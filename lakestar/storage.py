@@ -33,9 +33,13 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+# Bumped whenever a layer's content rules change, so layers built by older code are not reused.
+LAYOUT_VERSION = "2"
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of (path, length, modification time) of every file under ``paths``."""
-    h = hashlib.sha1()
+    """Hash of the layout version and (path, length, modification time) of every file under ``paths``."""
+    h = hashlib.sha1(f"layout={LAYOUT_VERSION}".encode())
     for path in paths:
         fs, p = _fs(spark, path)
         if not fs.exists(p):
