@@ -87,9 +87,13 @@ class CricketPipeline:
 
     # -------------------------------------------------------------- raw layer
 
+    def versions(self) -> DataFrame:
+        """Every landed version parsed once (documents, loadability, rejection reason)."""
+        return self._layer("parsed_versions", lambda: landed.diagnosed_versions(self.landed()))
+
     def load_audit(self) -> DataFrame:
         """Status of every landed version; later loads consult it."""
-        return self._layer("load_audit", lambda: landed.load_audit(self.landed()))
+        return self._layer("load_audit", lambda: landed.audit_of(self.versions()))
 
     def quarantine(self) -> DataFrame:
         """Unloadable versions with file name, time and reason."""
@@ -103,7 +107,7 @@ class CricketPipeline:
     def raw(self) -> DataFrame:
         """Raw match table: latest loadable version of every file, three roots plus lineage."""
         self.quarantine()
-        return self._layer("raw_matches", lambda: landed.load_raw(self.landed()), quality.NOT_NULL["raw_matches"])
+        return self._layer("raw_matches", lambda: landed.raw_of(self.versions()), quality.NOT_NULL["raw_matches"])
 
     def repaired(self) -> DataFrame:
         """Raw table after the curator's corrections, written to its own location."""

@@ -201,35 +201,49 @@ def _diagnose_udf():
     return F.pandas_udf(diagnose_texts, _DIAGNOSIS)
 
 
-def load_audit(landed: DataFrame) -> DataFrame:
-    """Status of every distinct landed version: loaded or rejected, documents, reason, position.
+def diagnosed_versions(landed: DataFrame) -> DataFrame:
+    """Every landed row parsed once, with its documents and, when rejected, the reason.
 
-    The JVM parse decides loadability.  Only rejected texts are handed to the Python
-    diagnostic (loaded ones are passed as NULL, which costs nothing to transfer), so the
-    Python work is proportional to the number of bad files, not to the landing volume.
+    Only rejected texts are handed to the Python diagnostic (loaded ones are passed as NULL,
+    which costs nothing to transfer), so the Python work is proportional to the number of
+    bad files, not to the landing volume.  ``content`` is dropped: the result holds the
+    parsed documents, ``loadable``, ``reason``, ``error_line`` and ``error_column``.
     """
     versions = parse_versions(landed)
     diag = _diagnose_udf()(F.when(~F.col("loadable"), F.col("content")))
-    per_row = versions.select(
-        "file_name",
-        "last_modified",
-        "content_md5",
-        "loadable",
-        F.when(F.col("loadable"), F.size("docs")).otherwise(0).cast("bigint").alias("documents"),
-        diag.alias("_d"),
+    staged = versions.select(
+        "file_name", "last_modified", "content_md5", "size", "docs", "loadable", diag.alias("_d")
     )
     reason = F.when(~F.col("loadable"), F.coalesce(F.col("_d.reason"), F.lit("missing_root")))
     positioned = reason.isin("syntax", "trailing_text")
-    per_row = per_row.select(
+    return staged.select(
         "file_name",
         "last_modified",
         "content_md5",
-        F.when(F.col("loadable"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-        "documents",
+        "size",
+        "docs",
+        "loadable",
         reason.alias("reason"),
         F.when(positioned, F.col("_d.error_line")).alias("error_line"),
         F.when(positioned, F.col("_d.error_column")).alias("error_column"),
     )
+
+
+def audit_of(versions: DataFrame) -> DataFrame:
+    """Load audit from diagnosed versions: one row per distinct (file_name, last_modified).
+
+    Reads only small columns, so over a stored versions table the documents are never read.
+    """
+    per_row = versions.select(
+        "file_name",
+        "last_modified",
+        "content_md5",
+        F.when(F.col("loadable"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(F.col("loadable"), F.size("docs")).otherwise(0).cast("bigint").alias("documents"),
+        "reason",
+        "error_line",
+        "error_column",
+    )
     # Copies of one version are identical; collapse them (partial aggregation map-side).
     distinct_versions = per_row.groupBy("file_name", "last_modified").agg(
         *[F.first(c).alias(c) for c in ("content_md5", "status", "documents", "reason", "error_line", "error_column")]
@@ -246,3 +260,13 @@ def load_audit(landed: DataFrame) -> DataFrame:
         "error_column",
         "content_md5",
     )
+
+
+def raw_of(versions: DataFrame) -> DataFrame:
+    """Raw rows from parsed versions: each file's latest loadable version, exploded."""
+    return explode_documents(latest_per_file(versions.filter(F.col("loadable"))))
+
+
+def load_audit(landed: DataFrame) -> DataFrame:
+    """Status of every distinct landed version: loaded or rejected, documents, reason, position."""
+    return audit_of(diagnosed_versions(landed))

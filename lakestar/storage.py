@@ -34,7 +34,7 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 
 # Bumped whenever a layer's content rules change, so layers built by older code are not reused.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
