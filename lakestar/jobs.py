@@ -252,7 +252,8 @@ def conform_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.not_null_violations(_pipe(spark, source_dir).tables())
+    """Null counts of every declared not-null column, taken before the rules are enforced."""
+    return quality.not_null_violations(CricketPipeline(spark, source_dir, enforce=False).tables())
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:

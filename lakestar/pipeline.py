@@ -35,13 +35,22 @@ class CricketPipeline:
         warehouse_root: str | None = None,
         buckets: int | None = None,
         landed_before: str | None = None,
+        enforce: bool = True,
     ):
-        """``landed_before`` (an ISO timestamp) restricts the landing table to earlier versions."""
+        """``landed_before`` (an ISO timestamp) restricts the landing table to earlier versions.
+
+        With ``enforce=False`` the declared not-null and width rules are not applied on write,
+        so the tables can be inspected *before* publishing; such tables are kept apart from the
+        published ones.
+        """
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.landed_before = landed_before
+        self.enforce = enforce
         inputs = [self.path(LANDED_TABLE), self.path(CORRECTIONS_TABLE)]
         tag = f"landed_before={landed_before}" if landed_before else ""
+        if not enforce:
+            tag += "|unchecked"
         self.wh = Warehouse(spark, self.source_dir, warehouse_root, inputs, tag)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "64"))
         self._memo: dict[str, DataFrame] = {}
@@ -71,9 +80,9 @@ class CricketPipeline:
         path = self.wh.layer_path(name)
         if not self.wh_published(path):
             df = build()
-            if not_null:
+            if not_null and self.enforce:
                 df = require_not_null(df, not_null, name)
-            if rules:
+            if rules and self.enforce:
                 df = quality.guard(df, rules, name)
             df.write.mode("overwrite").parquet(path)
         out = self.wh.read(path)
@@ -137,15 +146,17 @@ class CricketPipeline:
         """Merge new members into the stored dimension; existing ids never change."""
         if name in self._memo:
             return self._memo[name]
-        path = self.wh.dimension_path(name)
+        path = self.wh.dimension_path(name if self.enforce else f"unchecked/{name}")
         existing = self.wh.read(path) if self.wh_published(path) else None
         complete = build(existing)
+        checked = self.enforce and name in quality.NOT_NULL
         if existing is None:
-            complete = require_not_null(complete, quality.NOT_NULL.get(name, []), name) if name in quality.NOT_NULL else complete
+            if checked:
+                complete = require_not_null(complete, quality.NOT_NULL[name], name)
             complete.write.mode("overwrite").parquet(path)
         else:
             added = complete.join(existing.select(complete.columns[0]), complete.columns[0], "left_anti")
-            if name in quality.NOT_NULL:
+            if checked:
                 added = require_not_null(added, quality.NOT_NULL[name], name)
             added.write.mode("append").parquet(path)
         out = self.wh.read(path)

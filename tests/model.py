@@ -515,3 +515,45 @@ def fielding_credits(repaired):
             if w.get("kind") == "caught and bowled" and b["d"].get("bowler") is not None:
                 c[(b["d"]["bowler"], w.get("kind"))] += 1
     return dict(c)
+
+
+_IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*\Z")
+
+
+def _kind(v):
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    if v is None:
+        return "null"
+    return "number"
+
+
+def _walk(path, v, out):
+    out[(path, _kind(v))] += 1
+    if isinstance(v, dict):
+        for k, child in v.items():
+            if _IDENT.match(k):
+                _walk(f"{path}.{k}", child, out)
+            else:
+                esc = k.replace("\\", "\\\\").replace("'", "\\'")
+                _walk(f"{path}['{esc}']", child, out)
+    elif isinstance(v, list):
+        for child in v:
+            _walk(f"{path}[*]", child, out)
+
+
+def profile(raw):
+    docs, values = Counter(), Counter()
+    for r in raw:
+        per_doc = Counter()
+        _walk("$", {"meta": r["meta"], "info": r["info"], "innings": r["innings"]}, per_doc)
+        for key, n in per_doc.items():
+            docs[key] += 1
+            values[key] += n
+    return {k: (docs[k], values[k]) for k in docs}

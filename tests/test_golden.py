@@ -283,3 +283,16 @@ def test_missing_toss_winner_fails_not_null(spark, scratch_dir):
     src = write_source(scratch_dir, [("n/a.json", ts(1), json.dumps(doc))])
     with pytest.raises(Exception, match="toss_winner_team_id"):
         jobs.fact_match(spark, src)
+
+
+def test_null_report_runs_where_publishing_fails(spark, scratch_dir):
+    doc = golden(801)
+    doc["info"]["toss"] = {"decision": "bat"}
+    doc["innings"][0]["overs"][0]["deliveries"][0].pop("bowler")
+    src = write_source(scratch_dir, [("n/b.json", ts(1), json.dumps(doc))])
+    nulls = {(r.table_name, r.column_name): r.nulls for r in jobs.not_null_violations(spark, src).collect()}
+    assert nulls[("clean_deliveries", "bowler")] == 1
+    assert nulls[("fact_match", "toss_winner_team_id")] == 1
+    assert nulls[("raw_matches", "info")] == 0
+    with pytest.raises(Exception, match="bowler"):
+        jobs.clean_deliveries(spark, src)

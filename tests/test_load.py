@@ -100,3 +100,8 @@ def test_preview_unknown_file_is_empty(spark, small_dir):
 )
 def test_diagnose_positions(text, expected):
     assert diagnose(text) == expected
+
+
+def test_profile_json_equals_model(spark, small_dir):
+    got = {(r.path, r.kind): (r.documents, r.values) for r in jobs.profile_json(spark, small_dir).collect()}
+    assert got == model.profile(model.raw_matches(small_dir))
