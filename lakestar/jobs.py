@@ -243,9 +243,10 @@ def star_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every offending value of both facts, computed without enforcing the rules."""
     from lakestar.plans import star
 
-    p = _pipe(spark, source_dir)
+    p = CricketPipeline(spark, source_dir, enforce=False)
     fm = star.fact_match(p.clean_matches(), p.dim_team(), p.dim_date(), p.dim_match_type(), p.dim_venue(), p.innings_summary())
     fd = star.fact_delivery(p.clean_deliveries(), p.dim_team(), p.dim_player())
     return quality.conform_fact_schema(fm, fd)

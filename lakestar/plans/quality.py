@@ -136,8 +136,8 @@ def layer_reconciliation(raw: DataFrame, matches: DataFrame, players: DataFrame,
         DataFrame.unionByName,
         [df.groupBy("n").agg(F.count(F.lit(1)).alias("c")).select(F.lit(name).alias("layer"), "n", "c") for name, (df, _) in layers.items()],
     )
-    reference = per_number.filter((F.col("layer") == "matches") & F.col("n").isNotNull()).select("n", F.lit(True).alias("in_matches"))
-    present = per_number.join(reference, "n", "left")
+    in_matches = per_number.filter((F.col("layer") == "matches") & F.col("n").isNotNull()).select("n", F.lit(True).alias("in_matches"))
+    present = per_number.join(in_matches, "n", "left")
     stats = present.groupBy("layer").agg(
         F.sum("c").cast("bigint").alias("rows"),
         F.count("n").alias("matches"),
@@ -146,7 +146,7 @@ def layer_reconciliation(raw: DataFrame, matches: DataFrame, players: DataFrame,
     )
     layer_names = F.array(*[F.lit(n) for n in layers])
     coverage = per_number.filter(F.col("n").isNotNull()).select("layer", "n")
-    all_layers = reference.select("n", F.explode(layer_names).alias("layer"))
+    all_layers = in_matches.select("n", F.explode(layer_names).alias("layer"))
     missing = all_layers.join(coverage, ["layer", "n"], "left_anti").groupBy("layer").agg(F.count(F.lit(1)).alias("missing"))
     names = raw.sparkSession.createDataFrame([(n,) for n in layers], "layer string")
     out = names.join(stats, "layer", "left").join(missing, "layer", "left")
