@@ -163,6 +163,28 @@ def list_files(landed: DataFrame) -> DataFrame:
     )
 
 
+# The stage inventory in plain SQL over the landing table (a view named match_files), used to
+# check list_files: exact repeats collapse, the newest version of a name is current.
+CURRENT_FILE_INVENTORY_SQL = """
+WITH versions AS (
+    SELECT DISTINCT file_name, last_modified, content FROM match_files
+),
+ranked AS (
+    SELECT file_name, last_modified, content,
+           row_number() OVER (PARTITION BY file_name ORDER BY last_modified DESC) AS rn,
+           count(*) OVER (PARTITION BY file_name) AS versions
+    FROM versions
+)
+SELECT file_name,
+       CAST(strlen(content) AS BIGINT) AS size,
+       last_modified,
+       md5(content) AS content_md5,
+       CAST(versions AS BIGINT) AS versions
+FROM ranked
+WHERE rn = 1
+"""
+
+
 def preview_file(landed: DataFrame, file_name: str) -> DataFrame:
     """Query one landed file in place: its current version's documents if loadable, else nothing."""
     one = landed.filter(F.col("file_name") == F.lit(file_name))

@@ -105,3 +105,23 @@ def test_diagnose_positions(text, expected):
 def test_profile_json_equals_model(spark, small_dir):
     got = {(r.path, r.kind): (r.documents, r.values) for r in jobs.profile_json(spark, small_dir).collect()}
     assert got == model.profile(model.raw_matches(small_dir))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_list_files_equals_sql(spark, request, which):
+    import duckdb
+
+    from lakestar.sources.landed import CURRENT_FILE_INVENTORY_SQL
+
+    src = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW match_files AS SELECT * FROM read_parquet('{src}/match_files.parquet')")
+    want = {
+        (name, size, ts.timestamp(), md5, versions)
+        for name, size, ts, md5, versions in con.execute(CURRENT_FILE_INVENTORY_SQL).fetchall()
+    }
+    got = {
+        (r.file_name, r.size, r.last_modified.timestamp(), r.content_md5, r.versions)
+        for r in jobs.list_files(spark, src).collect()
+    }
+    assert got == want
