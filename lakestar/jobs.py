@@ -389,3 +389,8 @@ def result_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from lakestar.plans.model import result_model as fit_and_score
 
     return fit_and_score(_matches(spark, source_dir))
+
+
+def player_careers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Career figures per registry person id, across teams and name spellings."""
+    return stats.player_careers(_repaired(spark, source_dir))

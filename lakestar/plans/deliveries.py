@@ -31,7 +31,9 @@ def _wickets(d: Column) -> Column:
     )
 
 
-def ball_by_ball(raw: DataFrame, keep_empty_innings: bool = False, with_rosters: bool = False) -> DataFrame:
+def ball_by_ball(
+    raw: DataFrame, keep_empty_innings: bool = False, with_rosters: bool = False, with_registry: bool = False
+) -> DataFrame:
     """One row per delivery.
 
     Columns: document id, ``match_type_number``, ``match_type``, ``event_date``, ``year``,
@@ -43,7 +45,8 @@ def ball_by_ball(raw: DataFrame, keep_empty_innings: bool = False, with_rosters:
 
     With ``keep_empty_innings`` an innings without deliveries still gives one row whose
     delivery columns are NULL (``ball_index`` NULL).  With ``with_rosters`` the document's
-    ``players`` map (team -> names) is carried along for roster checks.
+    ``players`` map (team -> names) is carried along for roster checks, and with
+    ``with_registry`` the document's ``people`` map (name -> person id).
     """
     info = F.col("info")
     doc_cols = [
@@ -58,6 +61,8 @@ def ball_by_ball(raw: DataFrame, keep_empty_innings: bool = False, with_rosters:
     ]
     if with_rosters:
         doc_cols.append(V.get(info, "$.players", "map<string,array<string>>").alias("players"))
+    if with_registry:
+        doc_cols.append(V.get(info, "$.registry.people", "map<string,string>").alias("people"))
     docs = raw.select(*doc_cols, F.posexplode(V.array("innings")).alias("innings_index", "_i"))
     keep = [c for c in docs.columns if c not in ("_i",)]
     gen_over = F.posexplode_outer if keep_empty_innings else F.posexplode

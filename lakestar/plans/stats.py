@@ -516,3 +516,95 @@ def venue_city_conflicts(matches: DataFrame) -> DataFrame:
     )
     return agg.filter(F.size("cities") > 1)
 
+
+
+# ------------------------------------------------------------------ people across teams
+
+
+def player_careers(raw: DataFrame) -> DataFrame:
+    """Career figures per registry person id, across every team and spelling of the name.
+
+    Names are resolved through each document's own ``registry.people`` map, so two people who
+    share a name stay apart and one person listed under two spellings is counted once.  Roster
+    appearances and on-field events are stacked into one table and aggregated in a single
+    shuffle keyed by person id (pre-aggregated per document first, so a prolific player's
+    rows are combined map-side).
+    """
+    teams = raw.select(
+        *DOC_ID,
+        V.get("info", "$.registry.people", "map<string,string>").alias("_people"),
+        F.explode(V.obj("info", "$.players")).alias("team", "_names"),
+    )
+    roster = teams.select(*DOC_ID, "_people", "team", F.explode(V.array("_names")).alias("_n")).select(
+        *DOC_ID, "team", V.get("_n", "$", "string").alias("name"), "_people"
+    )
+    listed = roster.select(
+        F.try_element_at("_people", F.col("name")).alias("person_id"),
+        *DOC_ID,
+        "name",
+        "team",
+        *[F.lit(0).cast("bigint").alias(c) for c in ("runs", "balls_faced", "wickets", "catches")],
+    )
+    b = ball_by_ball(raw, with_registry=True)
+    people = F.col("people")
+    wide = has_extra("wides")
+    credited = F.filter(F.coalesce("wickets", F.array()), not_kind(*NOT_BOWLER_WICKETS))
+    caught_by = F.flatten(
+        F.transform(
+            F.filter(F.coalesce("wickets", F.array()), lambda w: w["kind"] == "caught"),
+            lambda w: F.transform(V.array(w["fielders"]), lambda f: V.get(f, "$.name", "string")),
+        )
+    )
+    bowled_catches = F.size(F.filter(F.coalesce("wickets", F.array()), lambda w: w["kind"] == "caught and bowled"))
+    event = "struct<person_id:string,runs:bigint,balls_faced:bigint,wickets:bigint,catches:bigint>"
+    events = F.concat(
+        F.array(
+            F.struct(
+                F.try_element_at(people, F.col("batter")).alias("person_id"),
+                F.coalesce("runs_batter", F.lit(0)).cast("bigint").alias("runs"),
+                F.when(~wide, 1).otherwise(0).cast("bigint").alias("balls_faced"),
+                F.lit(0).cast("bigint").alias("wickets"),
+                F.lit(0).cast("bigint").alias("catches"),
+            ),
+            F.struct(
+                F.try_element_at(people, F.col("bowler")).alias("person_id"),
+                F.lit(0).cast("bigint").alias("runs"),
+                F.lit(0).cast("bigint").alias("balls_faced"),
+                F.size(credited).cast("bigint").alias("wickets"),
+                bowled_catches.cast("bigint").alias("catches"),
+            ),
+        ).cast(f"array<{event}>"),
+        F.transform(
+            caught_by,
+            lambda name: F.struct(
+                F.try_element_at(people, name).alias("person_id"),
+                F.lit(0).cast("bigint").alias("runs"),
+                F.lit(0).cast("bigint").alias("balls_faced"),
+                F.lit(0).cast("bigint").alias("wickets"),
+                F.lit(1).cast("bigint").alias("catches"),
+            ),
+        ).cast(f"array<{event}>"),
+    )
+    played = b.select(*DOC_ID, F.explode(events).alias("_e")).select(
+        "_e.person_id",
+        *DOC_ID,
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("team"),
+        "_e.runs",
+        "_e.balls_faced",
+        "_e.wickets",
+        "_e.catches",
+    )
+    stacked = listed.unionByName(played).filter(F.col("person_id").isNotNull())
+    per_doc = stacked.groupBy("person_id", *DOC_ID).agg(
+        F.collect_set("name").alias("_names"),
+        F.collect_set("team").alias("_teams"),
+        F.max(F.col("team").isNotNull()).alias("_listed"),
+        *[F.sum(c).alias(c) for c in ("runs", "balls_faced", "wickets", "catches")],
+    )
+    return per_doc.groupBy("person_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_names")))).alias("names"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_teams")))).alias("teams"),
+        F.count_if("_listed").alias("matches"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("runs", "balls_faced", "wickets", "catches")],
+    )

@@ -557,3 +557,38 @@ def profile(raw):
             docs[key] += 1
             values[key] += n
     return {k: (docs[k], values[k]) for k in docs}
+
+
+def player_careers(repaired):
+    not_bowler = {"run out", "retired hurt", "retired out", "obstructing the field"}
+    acc = defaultdict(lambda: [set(), set(), set(), 0, 0, 0, 0])
+    for r in repaired:
+        people = at(r["info"], "registry", "people") or {}
+        doc = (r["stg_file_name"], r["stg_file_row_number"])
+        for team, names in (r["info"].get("players") or {}).items():
+            for name in names or []:
+                pid = people.get(name)
+                if pid is not None:
+                    row = acc[pid]
+                    row[0].add(name)
+                    row[1].add(team)
+                    row[2].add(doc)
+    for b in balls(repaired):
+        people = at(next(x for x in repaired if (x["stg_file_name"], x["stg_file_row_number"]) == b["doc"])["info"], "registry", "people") or {}
+        d = b["d"]
+        pid = people.get(d.get("batter"))
+        if pid is not None:
+            acc[pid][3] += whole((d.get("runs") or {}).get("batter")) or 0
+            acc[pid][4] += 0 if "wides" in _extras(d) else 1
+        pid = people.get(d.get("bowler"))
+        for w in d.get("wickets") or []:
+            if pid is not None and w.get("kind") not in not_bowler:
+                acc[pid][5] += 1
+            if pid is not None and w.get("kind") == "caught and bowled":
+                acc[pid][6] += 1
+            if w.get("kind") == "caught":
+                for f in w.get("fielders") or []:
+                    fid = people.get(f.get("name")) if isinstance(f, dict) else None
+                    if fid is not None:
+                        acc[fid][6] += 1
+    return {k: (sorted(v[0]), sorted(v[1]), len(v[2]), v[3], v[4], v[5], v[6]) for k, v in acc.items()}

@@ -163,3 +163,12 @@ def test_scorecard_dismissals_and_fielding(spark, case):
     assert got == model.how_out(repaired)
     credits = {(r.fielder, r.kind): r.dismissals for r in jobs.fielding_credits(spark, src).collect()}
     assert credits == model.fielding_credits(repaired)
+
+
+def test_player_careers(spark, case):
+    src, _, repaired = case
+    got = {
+        r.person_id: (list(r.names), list(r.teams), r.matches, r.runs, r.balls_faced, r.wickets, r.catches)
+        for r in jobs.player_careers(spark, src).collect()
+    }
+    assert got == model.player_careers(repaired)
