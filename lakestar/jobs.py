@@ -265,7 +265,7 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.foreign_key_report(_pipe(spark, source_dir).tables())
 
 
-def dimension_upsert(spark: SparkSession, source_dir: str, cutoff: str = "2015-01-01") -> DataFrame:
+def dimension_upsert(spark: SparkSession, source_dir: str, cutoff: str = "2015-01-01T00:00:00Z") -> DataFrame:
     """Two dimension runs into a fresh warehouse: landings before ``cutoff``, then everything."""
     from lakestar.plans.upsert import dimension_runs
 

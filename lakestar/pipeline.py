@@ -37,7 +37,8 @@ class CricketPipeline:
         landed_before: str | None = None,
         enforce: bool = True,
     ):
-        """``landed_before`` (an ISO timestamp) restricts the landing table to earlier versions.
+        """``landed_before`` (an ISO timestamp with its zone, e.g. ``2015-01-01T00:00:00Z``) restricts
+        the landing table to earlier versions.
 
         With ``enforce=False`` the declared not-null and width rules are not applied on write,
         so the tables can be inspected *before* publishing; such tables are kept apart from the

@@ -114,10 +114,11 @@ def extra_value(kind: str) -> Column:
 
 def wicket_count(predicate=None) -> Column:
     """Number of wicket entries of the delivery (optionally only those matching ``predicate``)."""
-    ws = F.col("wickets")
+    # A missing array counts as empty (size of NULL is -1 when ANSI mode is off).
+    ws = F.coalesce(F.col("wickets"), F.array())
     if predicate is not None:
         ws = F.filter(ws, predicate)
-    return F.coalesce(F.size(ws), F.lit(0)).cast("bigint")
+    return F.size(ws).cast("bigint")
 
 
 def not_kind(*kinds: str):

@@ -94,7 +94,7 @@ def chase_results(raw: DataFrame) -> DataFrame:
     clean = clean_matches(raw).select("match_type", "match_result", "winner", *DOC_ID)
     teams = raw.select(
         *DOC_ID,
-        F.size(V.array("innings")).alias("_innings"),
+        F.size(F.coalesce(V.array("innings"), F.array())).alias("_innings"),
         V.get("innings", "$[0].team", "string").alias("_bat_first"),
         V.get("innings", "$[1].team", "string").alias("_bat_second"),
     )

@@ -296,3 +296,16 @@ def test_null_report_runs_where_publishing_fails(spark, scratch_dir):
     assert nulls[("raw_matches", "info")] == 0
     with pytest.raises(Exception, match="bowler"):
         jobs.clean_deliveries(spark, src)
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, golden_only):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        outs = []
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            outs.append(sorted(tuple(r) for r in jobs.innings_scores(spark, golden_only).collect()))
+        assert outs[0] == outs[1]
+        assert all(r[-1] >= 0 for r in outs[1])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
