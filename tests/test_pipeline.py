@@ -172,3 +172,28 @@ def test_player_careers(spark, case):
         for r in jobs.player_careers(spark, src).collect()
     }
     assert got == model.player_careers(repaired)
+
+
+def test_dimension_merge_laws(spark, small_dir):
+    from collections import defaultdict
+
+    from lakestar.plans.upsert import _members, dimension_runs
+    from lakestar.session import warehouse_root
+
+    rows = dimension_runs(spark, small_dir, "2015-01-01T00:00:00Z", run_id="laws").collect()
+    by_dim = defaultdict(list)
+    for r in rows:
+        by_dim[r.dimension].append(r)
+    assert set(by_dim) == {"team", "player", "date", "match_type", "venue"}
+    for dim, members in by_dim.items():
+        ids = [m.member_id for m in members]
+        assert len(ids) == len(set(ids)), dim
+        assert len({m.member for m in members}) == len(members), dim
+        first = [m.member_id for m in members if m.first_run == 1]
+        second = [m.member_id for m in members if m.first_run == 2]
+        if first and second:
+            assert min(second) > max(first), dim
+    # a third run over unchanged input keeps every member and id
+    third = CricketPipeline(spark, small_dir, warehouse_root=f"{warehouse_root(spark)}/dimension-runs-laws")
+    again = {(r.dimension, r.member, r.member_id) for df in _members(third).values() for r in df.collect()}
+    assert again == {(r.dimension, r.member, r.member_id) for r in rows}
