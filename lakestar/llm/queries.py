@@ -6,10 +6,14 @@ operator's result; texts and spans that an operator returns are handed on as cou
 
 from __future__ import annotations
 
+import os
+
+
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm import license_scan, mixing, quality_rules, secret_scan, substrings
+from lakestar.llm import license_scan, mixing, quality_classifier, quality_rules, secret_scan, substrings, token_counts
 from lakestar.llm.common import read_table
 
 
@@ -41,3 +45,22 @@ def licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     return mixing.mix(read_table(spark, source_dir, "documents")).drop("text_key")
+
+
+def tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document by the vocabulary in ``piece_bpe_32k.model``.
+
+    The file lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = token_counts.read_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
+    return token_counts.count_tokens(read_table(spark, source_dir, "documents"), vocabulary)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that never saw the held-out fifth of the ids."""
+    docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    known = labels.filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score_quality(docs, quality_classifier.learn_quality(docs, known))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
