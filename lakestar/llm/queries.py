@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm import license_scan, mixing, quality_classifier, quality_rules, secret_scan, substrings, token_counts
+from lakestar.llm import license_scan, mixing, near_duplicates, quality_classifier, quality_rules, secret_scan, substrings, token_counts
 from lakestar.llm.common import read_table
 
 
@@ -64,3 +64,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     known = labels.filter(~held_out).select("doc_id", F.col("quality").alias("label"))
     scored = quality_classifier.score_quality(docs, quality_classifier.learn_quality(docs, known))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents")).drop("text_key")

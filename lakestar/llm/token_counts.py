@@ -21,7 +21,7 @@ from lakestar.llm.common import identified
 SPACE_MARK = "▁"
 #: An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
-_NOTHING = float("-inf")
+_NOTHING, _PAST = float("-inf"), (0, 0.0)
 #: Counted words that a task remembers, and the longest of them.
 REMEMBERED, LONGEST = 1_000_000, 40
 
@@ -36,7 +36,7 @@ def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
 
 
 class Counter(dict):
-    """Piece counts by stretch of text; a missing one is segmented and, if short, remembered.
+    """Piece counts of words after a space; a missing one is segmented and, if short, remembered.
 
     Ties follow the tokenizer: of two segmentations with the same score up to a character, the one
     whose last piece is longer stays.  A character that is no piece by itself may stand as
@@ -52,34 +52,38 @@ class Counter(dict):
             self.found.add_word(piece, (len(piece), score))
         self.found.make_automaton()
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
-        inner = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece, _ in vocabulary)
+        self.whole = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece, _ in vocabulary)
         lines = any("\n" in piece for piece, _ in vocabulary)
         cut = rf"{SPACE_MARK}+[^{SPACE_MARK}\n]*|[^{SPACE_MARK}\n]+|\n" if not lines else rf"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+"
-        self.cut = re.compile(r"(?s).+" if inner else cut)
+        self.cut = re.compile(r"(?s).+" if self.whole else cut)
 
-    def __missing__(self, text: str) -> int:
-        count = self.segmented(text)[1]
-        if len(text) <= LONGEST:
+    def __missing__(self, word: str) -> int:
+        count = self._stretches(SPACE_MARK + word)
+        if len(word) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[text] = count
+            self[word] = count
         return count
 
+    def _stretches(self, marked: str) -> int:
+        """Pieces of a text with marked spaces, cut where no piece can cross."""
+        return sum(self.segmented(part)[1] for part in self.cut.findall(marked))
+
     def segmented(self, text: str) -> tuple[float, int]:
         """Best score of ``text`` and the number of pieces that reach it."""
-        scores, counts = [0.0], [0]
-        best, count, size = _NOTHING, 0, 0
+        scores, counts, unknown = [0.0], [0], self.unknown
+        best, count, size, done = _NOTHING, 0, 0, 1
         # Matches come by end, the longest first, so a piece of one character is the last of its end.
-        for end, (length, score) in chain(self.found.iter(text), [(len(text), (0, 0.0))]):
-            while end >= len(scores):  # all pieces that end at the character before are known
-                if size != 1 and scores[-1] + self.unknown > best:
-                    best, count = scores[-1] + self.unknown, counts[-1] + len(text[len(scores) - 1].encode())
+        for end, (length, score) in chain(self.found.iter(text), [(len(text), _PAST)]):
+            while end >= done:  # all pieces that end at the character before are known
+                if size != 1 and scores[-1] + unknown > best:
+                    best, count = scores[-1] + unknown, counts[-1] + len(text[done - 1].encode())
                 scores.append(best)
                 counts.append(count)
-                best, size = _NOTHING, 0
-            total = scores[end + 1 - length] + score if length else _NOTHING
-            if total > best:
-                best, count = total, counts[end + 1 - length] + 1
+                best, size, done = _NOTHING, 0, done + 1
+            start = end + 1 - length
+            if length and scores[start] + score > best:
+                best, count = scores[start] + score, counts[start] + 1
             size = length
         return scores[-1], counts[-1]
 
@@ -87,7 +91,9 @@ class Counter(dict):
         """Tokens of ``text`` as the tokenizer sees it: spaces marked, and one put before it."""
         if not text:
             return 0
-        return sum(map(self.__getitem__, self.cut.findall(SPACE_MARK + text.replace(" ", SPACE_MARK))))
+        if self.whole or "  " in text or text[0] == " ":  # a piece may hold several spaces in a row
+            return self._stretches(SPACE_MARK + text.replace(" ", SPACE_MARK))
+        return sum(map(self.__getitem__, text.split(" ")))
 
 
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFrame:
