@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm import license_scan, mixing, near_duplicates, quality_classifier, quality_rules, secret_scan, substrings, token_counts
+from lakestar.llm import (
+    decontamination,
+    license_scan,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    substrings,
+    token_counts,
+)
 from lakestar.llm.common import read_table
 
 
@@ -69,3 +80,16 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicates(read_table(spark, source_dir, "documents")).drop("text_key")
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document keeps when only one of all like lines stays in the corpus."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, source_dir, "documents"))
+    return cleaned.select(
+        "doc_id", F.col("_lines").alias("n_lines"), F.col("_removed").alias("n_removed"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, and where."""
+    return decontamination.find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")).drop("text_key")
