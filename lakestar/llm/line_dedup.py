@@ -5,59 +5,87 @@ differ in a few words, a simhash gives each line 64 bits of which similar lines
 into six blocks, two lines at most three bits apart agree on three whole blocks at least, so
 lines are joined on every choice of three blocks and the candidates' edit distance is checked.
 
-All of it is DataFrame expressions: the 64 majority votes of a simhash are sums of 32 numbers
-that hold two counters each.
+Words are hashed and their bits counted for whole batches of texts at once; everything else is
+DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestar.llm import textbytes as T
 from lakestar.llm.common import identified, stored
 from lakestar.llm.near_links import near_groups
 
-#: Separators of words, once letters are in lower case.
-NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: First bit and width of each block.
 BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 #: Lines of fewer words are only compared for equality.
 FUZZY_WORDS = 5
-_PAIR = (1 << 32) + 1
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), NOT_WORD), "")
-
-
-def _lines(texts: DataFrame) -> DataFrame:
-    split = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return split.withColumn("words", _words(F.col("line"))).drop("line").filter(F.size("words") > 0)
-
-
-def _simhash(votes: list[Column], words: Column) -> Column:
-    """Bit k is set if more than half of the words' hashes have it; votes hold counters k and k + 32."""
-    bits = []
-    for k, vote in enumerate(votes):
-        low, high = vote.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(vote, 32)
-        bits += [F.when(2 * low > words, F.lit(1 << k)).otherwise(F.lit(0)), F.when(2 * high > words, F.shiftleft(F.lit(1).cast("long"), k + 32)).otherwise(F.lit(0))]
-    while len(bits) > 1:
-        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])]
-    return bits[0].cast("long")
+def _split(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Lower-case bytes; start and end of each line; its row; hash, line and first word of each word."""
+    data, offsets = T.buffer_of(texts)
+    data = T.LOWER[data]
+    breaks = np.flatnonzero(data == 10) + 1
+    start = np.sort(np.concatenate([offsets[:-1], breaks]), kind="stable")  # a row's first line comes before later ones
+    row = np.searchsorted(offsets[:-1], start, side="right") - 1
+    word, end, _ = T.word_spans(data, offsets, T.ALPHANUMERIC)
+    line = np.searchsorted(start, word, side="right") - 1
+    return data, start, row, T.stretch_hash(T.prefix_sums(data), word, end), line
+
+
+def _line_hashes(word: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines that have words, by first word, and the hash of each one's words in order."""
+    first = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])) if len(line) else np.zeros(0, np.int64)
+    place = np.arange(len(line)) - np.repeat(first, np.diff(np.append(first, len(line))))
+    return first, T.mixed(np.add.reduceat(word * T.powers(len(word))[place], first)) if len(first) else np.zeros(0, np.uint64)
+
+
+def _table(batches):
+    for batch in batches:
+        _, limits = T.buffer_of(batch.column("text"))
+        for a, b in T.pieces(limits):
+            _, start, row, word, line = _split(batch.column("text").slice(a, b - a))
+            first, key = _line_hashes(word, line)
+            if not len(first):
+                continue
+            n = np.diff(np.append(first, len(word)))
+            bits = np.unpackbits(word.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+            votes = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
+            simhash = np.packbits(2 * votes > n[:, None], axis=1, bitorder="little").view(np.int64).reshape(-1)
+            rows = row[line[first]]
+            at = line[first] - np.searchsorted(row, rows)
+            ids = batch.slice(a, b - a).select(["doc_id", "text_key"]).take(pa.array(rows))
+            yield pa.record_batch(
+                [*ids.columns, pa.array(at, pa.int32()), key.view(np.int64), pa.array(n, pa.int32()), simhash],
+                names=["doc_id", "text_key", "at", "line", "n_words", "simhash"],
+            )
+
+
+def _texts(batches):
+    for batch in batches:
+        _, limits = T.buffer_of(batch.column("text"))
+        for a, b in T.pieces(limits):
+            data, start, _, word, line = _split(batch.column("text").slice(a, b - a))
+            first, key = _line_hashes(word, line)
+            every = np.append(start, len(data)).astype(np.int32)
+            lines = pa.StringArray.from_buffers(len(start), pa.py_buffer(every), pa.py_buffer(data))
+            yield pa.record_batch([key.view(np.int64), lines.take(pa.array(line[first]))], names=["id", "text"])
 
 
 def line_table(texts: DataFrame) -> DataFrame:
     """(doc_id, text_key, at, line, n_words, simhash) for every line with a word.
 
-    ``at`` counts lines from 0 and ``line`` is a hash of the line's words.
+    ``at`` counts lines from 0 and ``line`` is a hash of the line's words.  A bit of ``simhash`` is set
+    if more than half of the words' hashes have it.
     """
-    words = _lines(texts).select("doc_id", "text_key", "at", F.xxhash64("words").alias("line"), F.explode("words").alias("word"))
-    hashed = words.withColumn("word", F.xxhash64("word"))
-    votes = [F.sum(F.shiftrightunsigned("word", k).bitwiseAND(_PAIR)).alias(f"v{k}") for k in range(32)]
-    counted = hashed.groupBy("doc_id", "text_key", "at").agg(F.max("line").alias("line"), F.count("*").alias("n_words"), *votes)
-    return counted.select("doc_id", "text_key", "at", "line", "n_words", _simhash([F.col(f"v{k}") for k in range(32)], F.col("n_words")).alias("simhash"))
+    return texts.mapInArrow(_table, "doc_id long, text_key long, at int, line long, n_words int, simhash long")
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
@@ -74,13 +102,16 @@ def _buckets(lines: DataFrame) -> DataFrame:
 def repeated_lines(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, text_key, repeats): the places of all lines that an earlier like line makes superfluous."""
     lines = stored(line_table(texts), "lines")
-    items = _lines(texts).select(F.xxhash64("words").alias("id"), F.array_join("words", " ").alias("text"))
+    items = texts.mapInArrow(_texts, "id long, text string")
 
     def alike(pairs: DataFrame) -> DataFrame:
         longest = F.greatest(F.length("text_a"), F.length("text_b"))
         near = F.length("text_a") + F.length("text_b") - longest >= similarity * longest
         most = F.floor((1 - similarity) * longest + F.lit(1e-9)).cast("int")
-        return pairs.withColumn("most", most).filter(near).filter("levenshtein(text_a, text_b, most) >= 0").select("a", "b")
+        a, b = F.split("text_a", " "), F.split("text_b", " ")
+        shared = 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
+        likely = stored(pairs.withColumn("most", most).filter(near & shared), "likely")
+        return likely.filter("levenshtein(text_a, text_b, most) >= 0").select("a", "b")
 
     groups, _ = near_groups(_buckets(lines), items, alike)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "at")
@@ -94,8 +125,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     """The columns of ``docs`` with repeated lines taken out of ``text``, and two more at the end.
 
     ``_lines`` counts the text's lines and ``_removed`` those taken out.  Lines are alike if their
-    words are equal, letter case and marks aside, or differ by an edit distance of at most
-    ``1 - similarity`` of their length; whatever such likeness connects is one group, of which the
+    words are equal, letter case and marks aside, or if they share half of their words and differ by
+    an edit distance of at most ``1 - similarity`` of their length; whatever such likeness connects is one group, of which the
     first line stays: that of the smallest doc_id (NULL last), and the earliest in its text.
     Lines without words always stay, a NULL text stays NULL, and repeated rows count as one document.
     """

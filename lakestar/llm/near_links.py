@@ -1,10 +1,10 @@
 """Groups of near duplicates from buckets of candidates, without listing all pairs.
 
-Items that share a bucket may be alike; a bucket may hold thousands of copies.  Links are found
-in two steps.  First every item of a bucket is compared with the bucket's smallest item only,
-which joins most copies into groups.  What a bucket still holds from different groups is then
-compared item by item, so no link between groups is lost; pairs inside one group can't change
-the result and are never made.
+Items that share a bucket may be alike; a bucket may hold thousands of copies.  First every item
+of a bucket is compared with the bucket's smallest item only, then with a few others in turn,
+which joins most copies into groups.  What a bucket still holds from different groups is at
+last compared item by item, so no link between groups is lost; pairs inside one group can't
+change the result and are never made.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from lakestar.llm.common import stored
 
 
+#: Items of a bucket that the others are compared with before all remaining pairs are.
+PIVOTS = 2
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, group) for every id in the links (a, b): the smallest id it is connected to.
 
@@ -46,6 +50,25 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("b").alias("group")).unionAll(roots)
 
 
+def _pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _against_pivot(mixed: DataFrame, turn: int) -> DataFrame:
+    """Every item of a bucket with one item of its, if they are of different groups."""
+    chosen = F.min_by(F.struct(F.col("id").alias("b"), F.col("group").alias("group_b")), F.xxhash64("id", F.lit(turn)))
+    pivots = mixed.groupBy("bucket").agg(chosen.alias("p")).select("bucket", "p.*")
+    return _pairs(mixed.join(pivots, "bucket").filter("group != group_b").select(F.col("id").alias("a"), "b"))
+
+
+def _across(mixed: DataFrame) -> DataFrame:
+    """All pairs of a bucket whose items are of different groups."""
+    sides = mixed.select("bucket", "group").distinct()
+    across = sides.toDF("bucket", "group_a").join(sides.toDF("bucket", "group_b"), "bucket").filter("group_a > group_b")
+    a, b = mixed.toDF("bucket", "a", "group_a"), mixed.toDF("bucket", "b", "group_b")
+    return _pairs(across.join(a, ["bucket", "group_a"]).join(b, ["bucket", "group_b"]))
+
+
 def near_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Groups of items and the links that were found between them.
 
@@ -62,15 +85,14 @@ def near_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[DataFrame
         full = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return stored(alike(full.select("a", "b", "text_a", "text_b")), "links")
 
-    stars = held.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-    links = verified(stars)
-    grouped = held.join(components(links), "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
-    several = grouped.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("bucket")
-    mixed = stored(grouped.join(several, "bucket"), "mixed")
-    sides = mixed.select("bucket", "group").distinct()
-    across = sides.toDF("bucket", "group_a").join(sides.toDF("bucket", "group_b"), "bucket").filter("group_a > group_b")
-    a, b = mixed.toDF("bucket", "a", "group_a"), mixed.toDF("bucket", "b", "group_b")
-    crossing = across.join(a, ["bucket", "group_a"]).join(b, ["bucket", "group_b"])
-    crossing = crossing.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = links.unionAll(verified(crossing.join(stars, ["a", "b"], "left_anti")))
+    tested = held.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    links = verified(tested)
+    for turn in range(PIVOTS + 1):
+        groups = components(links)
+        grouped = held.join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
+        several = grouped.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("bucket")
+        mixed = stored(grouped.join(several, "bucket"), "mixed")
+        pairs = (_against_pivot(mixed, turn) if turn < PIVOTS else _across(mixed)).join(tested, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        links, tested = links.unionAll(verified(pairs)), tested.unionAll(pairs)
     return components(links), links
