@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.functions import variant as V
@@ -33,6 +33,11 @@ def _raw_text(df: DataFrame) -> DataFrame:
     )
 
 
+def _whole_document() -> Column:
+    members = F.create_map(F.lit("meta"), "meta", F.lit("info"), "info", F.lit("innings"), "innings")
+    return F.to_variant_object(members)
+
+
 # ---------------------------------------------------------------- landing and raw
 
 
@@ -77,10 +82,19 @@ def late_landings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explode_path(spark: SparkSession, source_dir: str, path: str = "$.info.officials") -> DataFrame:
-    """Generic one-level flatten of ``path`` in every raw document (outer: never drops one)."""
+    """Generic one-level flatten of ``path`` in every raw document (outer: never drops one).
+
+    ``$`` is the document itself, with the members meta, info and innings; a path that no
+    document has gives one row of NULLs for each.
+    """
     raw = _pipe(spark, source_dir).raw()
-    root, rest = root_path_column(path)
-    value = V.get(root, rest)
+    root, rest = root_path_column(path) if path != "$" else ("", "$")
+    if path == "$":
+        value = _whole_document()
+    elif root in ("meta", "info", "innings"):
+        value = V.get(root, rest)
+    else:
+        value = F.lit(None).cast("variant")
     rows = explode_entries(raw, value, ["stg_file_name", "stg_file_row_number"], outer=True)
     full = F.when(F.col("key").isNotNull(), F.concat(F.lit(path + "."), F.col("key"))).when(
         F.col("pos").isNotNull(), F.concat(F.lit(path + "["), F.col("pos").cast("string"), F.lit("]"))
@@ -102,9 +116,7 @@ def profile_json(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = raw.select(
         "stg_file_name",
         "stg_file_row_number",
-        F.to_variant_object(F.create_map(F.lit("meta"), "meta", F.lit("info"), "info", F.lit("innings"), "innings")).alias(
-            "doc"
-        ),
+        _whole_document().alias("doc"),
     )
     return profile_documents(docs, ["stg_file_name", "stg_file_row_number"], "doc")
 

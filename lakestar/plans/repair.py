@@ -65,20 +65,13 @@ def applicable_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of applying fixes shipped to every task instead of shuffling the raw table.
-BROADCAST_FIX_LIMIT = 1_000_000
-
-
-def repair_matches(raw: DataFrame, corrections: DataFrame, broadcast_limit: int = BROADCAST_FIX_LIMIT) -> DataFrame:
+def repair_matches(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """The raw table with applying drops removed and applying renumbers written into ``info``.
 
-    The applying fixes (one small row per touched document) are counted first: within
-    ``broadcast_limit`` rows they are broadcast, so the raw documents are repaired where
-    they are read with no shuffle; a larger fix list falls back to a sort-merge join.
+    The applying fixes are one small row per touched document; adaptive execution picks the join
+    from their measured size.
     """
     fixes = applicable_corrections(raw, corrections)
-    if fixes.count() <= broadcast_limit:
-        fixes = F.broadcast(fixes)
     joined = raw.join(fixes, DOC_ID, "left")
     kept = joined.filter(~F.coalesce(F.col("dropped"), F.lit(False)))
     new_number = F.col("new_match_type_number")

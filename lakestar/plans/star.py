@@ -244,7 +244,7 @@ def venue_enrichment(venues: DataFrame, registry: DataFrame) -> DataFrame:
     base = venues.select("venue_id", "venue_name", "city").withColumn("_vn", _norm(F.col("venue_name"))).withColumn(
         "_vc", _norm(F.col("city"))
     )
-    joined = base.join(F.broadcast(current), ["_vn", "_vc"], "left")
+    joined = base.join(current, ["_vn", "_vc"], "left")
     return joined.select("venue_id", "venue_name", "city", *[n for n, _ in VENUE_ATTRIBUTES])
 
 
@@ -392,7 +392,3 @@ def fact_delivery_by_team(
         )
         d = d.join(ids, [team_col, role], "inner")
     return d.select(*FACT_DELIVERY_COLUMNS)
-
-
-def match_type_number_of(info: str = "info") -> Column:
-    return V.whole_number(info, "$.match_type_number")
