@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from lakestar.llm.common import let, stored
 
 #: kind, pattern, group that holds the value, fewest characters of the value.  In order of kind.
+#: A pattern that takes a whole run of characters asks for the fewest itself, so short runs cost nothing;
+#: an assignment of a short value must match first, as the text it covers can't hold another match.
 PATTERNS = [
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
     ("live", r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
 ]
 BASE_KINDS = [kind for kind, *_ in PATTERNS[:3]]
