@@ -113,6 +113,31 @@ def _alike(threshold: float):
     return run
 
 
+def _connect(threshold: float):
+    """Finds near duplicates among texts that connect their groups; see :func:`near_groups`."""
+
+    def run(texts: pa.Array, group: np.ndarray) -> list[tuple[int, int]]:
+        row, element = elements(texts)
+        size = np.bincount(row, minlength=len(texts))
+        _, element = np.unique(element, return_inverse=True)
+        holders = row[np.argsort(element, kind="stable")]  # the texts that hold each element, end to end
+        held = np.bincount(element)
+        first = np.cumsum(held) - held
+        own = np.split(element[np.argsort(row, kind="stable")], np.cumsum(size)[:-1])
+        links = []
+        for i in np.flatnonzero(group != np.bincount(group).argmax()):  # one side of any link needed is outside the largest group
+            n = held[own[i]]
+            at = np.arange(n.sum()) + np.repeat(first[own[i]] - (np.cumsum(n) - n), n)
+            both = np.bincount(holders[at], minlength=len(texts))
+            for j in np.flatnonzero((both >= threshold * (size[i] + size - both) - 1e-9) & (group != group[i])):
+                if group[j] != group[i]:
+                    links.append((i, j))
+                    group[group == group[j]] = group[i]
+        return links
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of near duplicates that each document belongs to.
 
@@ -129,7 +154,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = identified(docs)
     signed = stored(texts.select("text_key", "text").mapInArrow(_bands, "bucket long, id long").distinct(), "bands")
     alike = lambda pairs: pairs.mapInArrow(_alike(threshold), "a long, b long")
-    groups, links = near_groups(signed, texts.select(F.col("text_key").alias("id"), "text"), alike)
+    groups, links = near_groups(signed, texts.select(F.col("text_key").alias("id"), "text"), alike, _connect(threshold))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     rows = texts.select("doc_id", "text_key")
     known = groups.join(ends, "id", "left").withColumnRenamed("id", "text_key")

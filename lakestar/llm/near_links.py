@@ -5,12 +5,18 @@ of a bucket is compared with the bucket's smallest item only, then with a few ot
 which joins most copies into groups.  What a bucket still holds from different groups is at
 last compared item by item, so no link between groups is lost; pairs inside one group can't
 change the result and are never made.
+
+That last comparison can run in blocks: a task gets two bounded blocks of one bucket's items and
+returns only links that connect groups, so a large crowd of texts that are nearly but not quite
+alike never becomes a table of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +25,8 @@ from lakestar.llm.common import stored
 
 #: Items of a bucket that the others are compared with before all remaining pairs are.
 PIVOTS = 2
+#: Items and bytes of text in one block of a bucket.
+BLOCK_ITEMS, BLOCK_BYTES = 1000, 4 << 20
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -69,30 +77,78 @@ def _across(mixed: DataFrame) -> DataFrame:
     return _pairs(across.join(a, ["bucket", "group_a"]).join(b, ["bucket", "group_b"]))
 
 
-def near_groups(buckets: DataFrame, items: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _in_blocks(mixed: DataFrame, texts: DataFrame, connect: Callable[[pa.Array, np.ndarray], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) that connect the groups of each bucket, found block against block.
+
+    Buckets that hold the same items are compared once; those of two items were compared before.
+    """
+    sized = mixed.join(texts.select("id", "bytes"), "id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ITEMS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
+    content = F.sum(F.xxhash64("id").cast("decimal(38,0)"))
+    different = (
+        sized.groupBy("bucket")
+        .agg(F.count("*").alias("n"), content.alias("content"), blocks.alias("blocks"))
+        .filter("n > 2")
+        .groupBy("n", "content")
+        .agg(F.min_by(F.struct("bucket", "blocks"), "bucket").alias("one"))
+        .select("one.*")
+    )
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array("block")))
+    placed = (
+        mixed.join(different, "bucket")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(others))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "group")
+    )
+
+    def compared(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids = table.column("id").to_numpy()
+        _, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
+        ends = np.array(connect(pa.concat_arrays(table.column("text").chunks), group), np.int64).reshape(-1, 2)
+        a, b = ids[ends[:, 0]], ids[ends[:, 1]]
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    pairs_of_blocks = placed.join(texts.drop("bytes"), "id").groupBy("bucket", "low", "high")
+    return stored(pairs_of_blocks.applyInArrow(compared, "a long, b long").distinct(), "links")
+
+
+def near_groups(
+    buckets: DataFrame,
+    items: DataFrame,
+    alike: Callable[[DataFrame], DataFrame],
+    connect: Callable[[pa.Array, np.ndarray], list[tuple[int, int]]] | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Groups of items and the links that were found between them.
 
     ``buckets`` has (bucket, id), each once, and ``items`` (id, text).  ``alike`` takes candidate
     pairs (a, b, text_a, text_b) with a > b and returns the (a, b) that are near duplicates.
+    ``connect`` takes texts and the number of each one's group, and returns places of near duplicates
+    that connect all groups that can be; without it, remaining pairs go to ``alike`` one by one.
     Returns (id, group) for items that have a link, the group being its smallest id, and the
     links (a, b) themselves.
     """
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
     held = stored(buckets.join(shared.select("bucket", "least"), "bucket"), "buckets")
-    texts = stored(items.join(held.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]), "items")
+    texts = stored(items.join(held.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]).withColumn("bytes", F.octet_length("text")), "items")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        full = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        full = pairs.join(texts.drop("bytes").toDF("a", "text_a"), "a").join(texts.drop("bytes").toDF("b", "text_b"), "b")
         return stored(alike(full.select("a", "b", "text_a", "text_b")), "links")
 
     tested = held.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
     links = verified(tested)
-    for turn in range(PIVOTS + 1):
+    pivots = 0 if connect else PIVOTS  # blocks leave nothing for more pivots to save
+    for turn in range(pivots + 1):
         groups = components(links)
         grouped = held.join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group"))
         several = grouped.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("bucket")
         mixed = stored(grouped.join(several, "bucket"), "mixed")
-        pairs = (_against_pivot(mixed, turn) if turn < PIVOTS else _across(mixed)).join(tested, ["a", "b"], "left_anti")
+        if connect:
+            links = links.unionAll(_in_blocks(mixed, texts, connect))
+            break
+        pairs = (_against_pivot(mixed, turn) if turn < pivots else _across(mixed)).join(tested, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
         links, tested = links.unionAll(verified(pairs)), tested.unionAll(pairs)
     return components(links), links
