@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from lakestar.llm import near_links
 from lakestar.llm.near_duplicates import keep_one_of_each, near_duplicates
 from lakestar.llm.near_links import components
 
@@ -77,3 +78,14 @@ def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (5, 5), (200, 201), (201, 200)]
     got = {r.id: r.group for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200, 201: 200}
+
+
+def test_buckets_of_many_blocks(documents, prose, monkeypatch):
+    """A crowd of texts around the threshold, with so few items in a block that most links cross blocks."""
+    monkeypatch.setattr(near_links, "BLOCK_ITEMS", 6)
+    rng = random.Random(5)
+    hot = prose(7, 150)
+    rows = list(enumerate(edited(hot, rng, rng.randrange(1, 6)) for _ in range(50)))
+    got = {r.doc_id: r.class_id for r in near_duplicates(documents(rows)).collect()}
+    assert got == classes(rows)
+    assert 1 < len(set(got.values())) < len(rows)
