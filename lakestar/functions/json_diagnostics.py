@@ -31,7 +31,7 @@ class _Fail(Exception):
 
 
 class _Scanner:
-    """Strict RFC 8259 recursive-descent validator that remembers the first bad offset."""
+    """Strict RFC 8259 validator that stops at the first bad offset; nesting may be of any depth."""
 
     def __init__(self, text: str):
         self.s = text
@@ -45,14 +45,52 @@ class _Scanner:
         return i
 
     def value(self, i: int) -> int:
+        """Offset just past the value that starts at ``i`` (white space before it is allowed)."""
+        s, n = self.s, self.n
+        open_: list[set[str] | None] = []  # per open container: an object's names so far, None for an array
+        while True:
+            i = self.skip_ws(i)
+            if i < n and s[i] in "{[":
+                names = set() if s[i] == "{" else None
+                i = self.skip_ws(i + 1)
+                if i < n and s[i] == ("]" if names is None else "}"):
+                    i += 1
+                else:
+                    open_.append(names)
+                    i = i if names is None else self.name(i, names)
+                    continue
+            else:
+                i = self.scalar(i)
+            while open_:
+                i = self.skip_ws(i)
+                if i < n and s[i] == ",":
+                    i = i + 1 if open_[-1] is None else self.name(i + 1, open_[-1])
+                    break
+                if i >= n or s[i] != ("]" if open_[-1] is None else "}"):
+                    raise _Fail(i)
+                open_.pop()
+                i += 1
+            else:
+                return i
+
+    def name(self, i: int, seen: set[str]) -> int:
+        """Read a member's name and colon."""
+        i = self.skip_ws(i)
+        if i >= self.n or self.s[i] != '"':
+            raise _Fail(i)
+        i, raw_key = self.string(i + 1)
+        key = _decode_key(raw_key)
+        self.duplicate = self.duplicate or key in seen
+        seen.add(key)
         i = self.skip_ws(i)
+        if i >= self.n or self.s[i] != ":":
+            raise _Fail(i)
+        return i + 1
+
+    def scalar(self, i: int) -> int:
         if i >= self.n:
             raise _Fail(i)
         c = self.s[i]
-        if c == "{":
-            return self.obj(i + 1)
-        if c == "[":
-            return self.arr(i + 1)
         if c == '"':
             return self.string(i + 1)[0]
         if c == "-" or c in "0123456789":
@@ -124,48 +162,6 @@ class _Scanner:
                 raise _Fail(i)
             i += 1
 
-    def obj(self, i: int) -> int:
-        seen: set[str] = set()
-        i = self.skip_ws(i)
-        if i < self.n and self.s[i] == "}":
-            return i + 1
-        while True:
-            i = self.skip_ws(i)
-            if i >= self.n or self.s[i] != '"':
-                raise _Fail(i)
-            i, raw_key = self.string(i + 1)
-            key = _decode_key(raw_key)
-            if key in seen:
-                self.duplicate = True
-            seen.add(key)
-            i = self.skip_ws(i)
-            if i >= self.n or self.s[i] != ":":
-                raise _Fail(i)
-            i = self.skip_ws(self.value(i + 1))
-            if i >= self.n:
-                raise _Fail(i)
-            if self.s[i] == ",":
-                i += 1
-                continue
-            if self.s[i] == "}":
-                return i + 1
-            raise _Fail(i)
-
-    def arr(self, i: int) -> int:
-        i = self.skip_ws(i)
-        if i < self.n and self.s[i] == "]":
-            return i + 1
-        while True:
-            i = self.skip_ws(self.value(i))
-            if i >= self.n:
-                raise _Fail(i)
-            if self.s[i] == ",":
-                i += 1
-                continue
-            if self.s[i] == "]":
-                return i + 1
-            raise _Fail(i)
-
 
 def _decode_key(raw: str) -> str:
     if "\\" not in raw:
@@ -192,8 +188,6 @@ def diagnose(text: str | None) -> tuple[str | None, int | None, int | None]:
         return "empty", None, None
     try:
         end = sc.value(start)
-    except RecursionError:
-        return "syntax", None, None
     except _Fail as f:
         return ("syntax", *_line_col(text, f.pos))
     rest = sc.skip_ws(end)

@@ -12,6 +12,8 @@ file with very many versions or copies is collapsed before it moves.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,18 +34,51 @@ REQUIRED_ROOTS = (("meta", "object"), ("info", "object"), ("innings", "array"))
 LINEAGE = ["stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts"]
 RAW_COLUMNS = ["meta", "info", "innings", *LINEAGE]
 
-# Marker appended after the text before parsing.  try_parse_json stops at the end of the first
-# value, so "[" + text + "," + marker + "]" parses to exactly [value, marker] only when the text
-# is one complete value with nothing after it.
-_END_MARKER = '"\\u0001lakestar-end-of-text\\u0001"'
+# Appended after the text before parsing: "[" + text + "," + marker + "]" parses to exactly
+# [value, marker] only when the text is one complete value with nothing after it.
+_END_MARKER = '["\\u0001lakestar-end-of-text\\u0001"]'
 _END_VALUE = "\u0001lakestar-end-of-text\u0001"
 
+# Strict JSON, with room for whatever a VARIANT can hold.
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": "3000",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
+
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landing table stored as Parquet at ``path``."""
     return spark.read.parquet(path).select(*LANDED_SCHEMA.names)
 
 
+def read_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """A folder of JSON files as landing rows: the path below ``folder``, its time and its text.
+
+    Subfolders are read too, and an empty file gives a row with an empty text.  Only files whose
+    path below ``folder`` starts with ``prefix`` are read.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    below = len(fs.makeQualified(root).toString().rstrip("/")) + 1
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    rows = files.select(
+        F.substring("path", F.lit(below + 1), F.length("path")).alias("file_name"),
+        F.col("modificationTime").alias("last_modified"),
+        F.col("content").cast("string").alias("content"),
+    )
+    # Spark's file sources pass over empty files, so those come from the folder's listing.
+    empty, listing = [], fs.listFiles(root, True)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() == 0 and status.getPath().getName()[0] not in "._":
+            landed_at = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            empty.append((status.getPath().toString()[below:], landed_at, ""))
+    return rows.unionAll(spark.createDataFrame(empty, LANDED_SCHEMA)).filter(F.col("file_name").startswith(prefix))
+
+
 def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     """Evaluate ``exprs`` exactly once per row.
 
@@ -59,26 +94,29 @@ def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
 def parse_versions(landed: DataFrame) -> DataFrame:
     """Parse every landed row once.
 
-    Adds ``content_md5`` (hex MD5 of the UTF-8 text), ``size`` (bytes), ``value`` (the parsed
-    VARIANT, NULL unless the text is exactly one JSON value with no repeated member names),
-    ``docs`` (the documents: the array's elements, or the value itself) and ``loadable``.
+    Adds ``content_md5`` (hex MD5 of the UTF-8 text), ``size`` (bytes), ``docs`` (the documents:
+    the elements of a top-level array, or the value itself; NULL unless the text is exactly one
+    JSON value with no repeated member names) and ``loadable``.  Every element of an array is
+    parsed into a VARIANT of its own, so only a single document has to fit into one.
     Keeps ``content`` so rejected texts can still be diagnosed.
     """
-    base = ["file_name", "last_modified", "content"]
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("content"), F.lit(","), F.lit(_END_MARKER), F.lit("]")))
+    content = F.col("content")
+    keep = ["file_name", "last_modified", "content", "content_md5", "size"]
+    wrapped = F.concat(F.lit("["), content, F.lit(f",{_END_MARKER}]"))
+    is_array = content.rlike(r"^[ \t\r\n]*\[")
     step = _once(
         landed,
-        [*base, F.md5(F.col("content")).alias("content_md5"), F.octet_length(F.col("content")).cast("bigint").alias("size")],
-        _w=wrapped,
+        [*keep[:3], F.md5(content).alias("content_md5"), F.octet_length(content).cast("bigint").alias("size")],
+        _many=F.when(is_array, F.from_json(wrapped, "array<array<variant>>", _JSON_OPTIONS)),
+        _one=F.when(~is_array, F.from_json(wrapped, "array<variant>", _JSON_OPTIONS)),
+    )
+    many, one = F.col("_many"), F.col("_one")
+    ended = lambda parsed, marker: (F.size(parsed) == 2) & (V.get(marker, "$", "string") == F.lit(_END_VALUE))
+    docs = F.when(ended(many, F.get(F.get(many, 1), 0)), F.get(many, 0)).when(
+        ended(one, V.get(F.get(one, 1), "$[0]")), F.array(F.get(one, 0))
     )
-    keep = [*base, "content_md5", "size"]
-    w = F.col("_w")
-    well_formed = w.isNotNull() & (V.get(w, "$[1]", "string") == F.lit(_END_VALUE)) & V.get(w, "$[2]").isNull()
-    step = _once(step, keep, value=F.when(well_formed, V.get(w, "$[0]")))
-    value = F.col("value")
-    docs = F.coalesce(V.array(value), F.when(value.isNotNull(), F.array(value)))
-    step = _once(step, [*keep, "value"], docs=docs)
-    return _once(step, [*keep, "value", "docs"], loadable=_loadable(F.col("value"), F.col("docs")))
+    step = _once(step, keep, docs=docs)
+    return _once(step, [*keep, "docs"], loadable=_loadable(F.col("docs")))
 
 
 def has_roots(doc: Column) -> Column:
@@ -93,11 +131,8 @@ def has_roots(doc: Column) -> Column:
     return out
 
 
-def _loadable(value: Column, docs: Column) -> Column:
-    return F.coalesce(
-        value.isNotNull() & (F.size(docs) > 0) & F.forall(docs, has_roots),
-        F.lit(False),
-    )
+def _loadable(docs: Column) -> Column:
+    return F.coalesce(docs.isNotNull() & (F.size(docs) > 0) & F.forall(docs, has_roots), F.lit(False))
 
 
 def latest_per_file(versions: DataFrame, order: str = "last_modified") -> DataFrame:
@@ -229,14 +264,20 @@ def diagnosed_versions(landed: DataFrame) -> DataFrame:
     Only rejected texts are handed to the Python diagnostic (loaded ones are passed as NULL,
     which costs nothing to transfer), so the Python work is proportional to the number of
     bad files, not to the landing volume.  ``content`` is dropped: the result holds the
-    parsed documents, ``loadable``, ``reason``, ``error_line`` and ``error_column``.
+    parsed documents, ``loadable``, ``reason``, ``error_line`` and ``error_column``, and
+    ``version_row``, a number of the row's own.
+
+    A well-formed text with a document that no VARIANT can hold (above 128 MiB, or nested more
+    than 3,000 deep) stops the load with an error that names the file; it is never left out.
     """
     versions = parse_versions(landed)
     diag = _diagnose_udf()(F.when(~F.col("loadable"), F.col("content")))
     staged = versions.select(
         "file_name", "last_modified", "content_md5", "size", "docs", "loadable", diag.alias("_d")
     )
-    reason = F.when(~F.col("loadable"), F.coalesce(F.col("_d.reason"), F.lit("missing_root")))
+    too_large = F.raise_error(F.concat(F.lit("A document is too large or too deeply nested to load: "), "file_name")).cast("string")
+    other = F.when(F.col("docs").isNotNull() | F.col("content_md5").isNull(), F.lit("missing_root")).otherwise(too_large)
+    reason = F.when(~F.col("loadable"), F.coalesce(F.col("_d.reason"), other))
     positioned = reason.isin("syntax", "trailing_text")
     return staged.select(
         "file_name",
@@ -248,6 +289,7 @@ def diagnosed_versions(landed: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.when(positioned, F.col("_d.error_line")).alias("error_line"),
         F.when(positioned, F.col("_d.error_column")).alias("error_column"),
+        F.monotonically_increasing_id().alias("version_row"),
     )
 
 
@@ -285,8 +327,16 @@ def audit_of(versions: DataFrame) -> DataFrame:
 
 
 def raw_of(versions: DataFrame) -> DataFrame:
-    """Raw rows from parsed versions: each file's latest loadable version, exploded."""
-    return explode_documents(latest_per_file(versions.filter(F.col("loadable"))))
+    """Raw rows from stored parsed versions: each file's latest loadable version, exploded.
+
+    Superseded versions and copies are found by name and time alone and then left out, so the
+    documents themselves needn't move.
+    """
+    loaded = versions.filter(F.col("loadable"))
+    newest = Window.partitionBy("file_name").orderBy(F.col("last_modified").desc(), "version_row")
+    names = loaded.select("file_name", "last_modified", "version_row")
+    superseded = names.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") > 1).select("version_row")
+    return explode_documents(loaded.join(superseded, "version_row", "left_anti"))
 
 
 def load_audit(landed: DataFrame) -> DataFrame:

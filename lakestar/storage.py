@@ -34,7 +34,7 @@ def is_published(spark: SparkSession, path: str) -> bool:
 
 
 # Bumped whenever a layer's content rules change, so layers built by older code are not reused.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -88,7 +88,3 @@ class Warehouse:
 
     def read(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
-
-    def publish(self, path: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
-        df.write.mode(mode).parquet(path)
-        return self.read(path)
