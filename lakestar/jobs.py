@@ -124,13 +124,13 @@ def profile_json(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly re-runnable loads from 2005-04-01 to 2025-07-01; returns every handled version.
 
-    Runs already committed in the warehouse are skipped, so calling this again (or after a
-    stop) resumes instead of reloading.
+    Runs already committed in the warehouse are skipped, so calling this again (after a stop, or
+    once more files have landed) resumes instead of reloading.
     """
     from lakestar.sources.incremental import IncrementalLoader, quarter_starts
 
     p = _pipe(spark, source_dir)
-    loader = IncrementalLoader(spark, p.landed(), p.wh.layer_path("incremental"))
+    loader = IncrementalLoader(spark, p.landed(), f"{p.wh.root}/incremental")
     log = loader.run_all(quarter_starts("2005-04-01", "2025-07-01"))
     return log.select("cutoff", "file_name", "last_modified", "action", "documents")
 
@@ -223,7 +223,7 @@ def innings_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def innings_summary_per_ball(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _per_ball(_pipe(spark, source_dir).repaired())
+    return _per_ball(_balls(spark, source_dir))
 
 
 def fact_match(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,6 +295,10 @@ def _repaired(spark, source_dir):
     return _pipe(spark, source_dir).repaired()
 
 
+def _balls(spark, source_dir):
+    return _pipe(spark, source_dir).balls()
+
+
 def team_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.team_results(_matches(spark, source_dir))
 
@@ -312,31 +316,31 @@ def chase_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def batter_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.batter_totals(_repaired(spark, source_dir))
+    return stats.batter_totals(_balls(spark, source_dir))
 
 
 def bowler_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.bowler_totals(_repaired(spark, source_dir))
+    return stats.bowler_totals(_balls(spark, source_dir))
 
 
 def top_run_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.top_run_scorers(_repaired(spark, source_dir))
+    return stats.top_run_scorers(_balls(spark, source_dir))
 
 
 def over_phase_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.over_phase_runs(_repaired(spark, source_dir))
+    return stats.over_phase_runs(_balls(spark, source_dir))
 
 
 def extras_by_kind(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.extras_by_kind(_repaired(spark, source_dir))
+    return stats.extras_by_kind(_balls(spark, source_dir))
 
 
 def dismissal_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.dismissal_kinds(_repaired(spark, source_dir))
+    return stats.dismissal_kinds(_balls(spark, source_dir))
 
 
 def venue_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.venue_scores(_repaired(spark, source_dir))
+    return stats.venue_scores(_matches(spark, source_dir), _balls(spark, source_dir))
 
 
 def player_appearances(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,31 +357,31 @@ def player_of_match_awards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fielding_credits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.fielding_credits(_repaired(spark, source_dir))
+    return stats.fielding_credits(_balls(spark, source_dir))
 
 
 def batting_partnerships(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.batting_partnerships(_repaired(spark, source_dir))
+    return stats.batting_partnerships(_balls(spark, source_dir))
 
 
 def approx_distinct_batters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.approx_distinct_batters(_repaired(spark, source_dir))
+    return stats.approx_distinct_batters(_balls(spark, source_dir))
 
 
 def approx_innings_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.approx_innings_total_quantiles(_repaired(spark, source_dir))
+    return stats.approx_innings_total_quantiles(_balls(spark, source_dir))
 
 
 def innings_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.innings_scores(_repaired(spark, source_dir))
+    return stats.innings_scores(_balls(spark, source_dir))
 
 
 def batting_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.batting_scorecard(_repaired(spark, source_dir))
+    return stats.batting_scorecard(_balls(spark, source_dir))
 
 
 def bowling_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.bowling_scorecard(_repaired(spark, source_dir))
+    return stats.bowling_scorecard(_balls(spark, source_dir))
 
 
 def registry_players(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,3 +410,18 @@ def result_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def player_careers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Career figures per registry person id, across teams and name spellings."""
     return stats.player_careers(_repaired(spark, source_dir))
+
+
+def batter_bowler_matchups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record of every batter against every bowler, with namesakes kept apart."""
+    return stats.batter_bowler_matchups(_balls(spark, source_dir))
+
+
+def ground_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Highest and lowest completed innings at each ground."""
+    return stats.ground_records(_balls(spark, source_dir))
+
+
+def chase_win_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often chasing sides won from each state of the chase."""
+    return stats.chase_win_rates(_matches(spark, source_dir), _balls(spark, source_dir))

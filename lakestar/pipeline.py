@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from lakestar.operators.constraints import require_not_null
 from lakestar.plans import clean, quality, repair, star
-from lakestar.plans.deliveries import ball_by_ball, has_extra
+from lakestar.plans.deliveries import ball_table, delivered, has_extra
 from lakestar.sources import landed
-from lakestar.storage import Warehouse
+from lakestar.storage import Warehouse, exists, is_published
 
 LANDED_TABLE = "match_files.parquet"
+LANDED_FOLDER = "match_files"
 CORRECTIONS_TABLE = "match_corrections.parquet"
 REGISTRY_TABLE = "venue_registry.parquet"
 
@@ -48,7 +49,7 @@ class CricketPipeline:
         self.source_dir = source_dir.rstrip("/")
         self.landed_before = landed_before
         self.enforce = enforce
-        inputs = [self.path(LANDED_TABLE), self.path(CORRECTIONS_TABLE)]
+        inputs = [self.path(LANDED_TABLE), self.path(LANDED_FOLDER), self.path(CORRECTIONS_TABLE)]
         tag = f"landed_before={landed_before}" if landed_before else ""
         if not enforce:
             tag += "|unchecked"
@@ -62,7 +63,11 @@ class CricketPipeline:
     # -------------------------------------------------------------- inputs
 
     def landed(self) -> DataFrame:
-        files = landed.read_landed(self.spark, self.path(LANDED_TABLE))
+        """The landing table, or the files of the landing folder where there is no table."""
+        if exists(self.spark, self.path(LANDED_TABLE)):
+            files = landed.read_landed(self.spark, self.path(LANDED_TABLE))
+        else:
+            files = landed.read_folder(self.spark, self.path(LANDED_FOLDER))
         if self.landed_before:
             files = files.filter(F.col("last_modified") < F.lit(self.landed_before).cast("timestamp"))
         return files
@@ -91,8 +96,6 @@ class CricketPipeline:
         return out
 
     def wh_published(self, path: str) -> bool:
-        from lakestar.storage import is_published
-
         return is_published(self.spark, path)
 
     # -------------------------------------------------------------- raw layer
@@ -123,6 +126,10 @@ class CricketPipeline:
         """Raw table after the curator's corrections, written to its own location."""
         return self._layer("repaired_raw", lambda: repair.repair_matches(self.raw(), self.corrections()))
 
+    def balls(self) -> DataFrame:
+        """Every delivery once, as a columnar table that the reports read."""
+        return self._layer("balls", lambda: ball_table(self.repaired()))
+
     # -------------------------------------------------------------- clean layer
 
     def clean_matches(self) -> DataFrame:
@@ -250,7 +257,7 @@ class CricketPipeline:
             F.col("referee_name").alias("match_referee"), "referee_id"
         )
         referee = officials.join(refs, "match_referee", "left").select(*clean.DOC_ID, "referee_id")
-        b = ball_by_ball(self.repaired())
+        b = delivered(self.balls())
         side = F.when(F.col("team") == F.col("first_team"), F.lit("first")).when(
             F.col("team") == F.col("second_team"), F.lit("second")
         )

@@ -25,7 +25,7 @@ def match_type_number(info: Column | str = "info") -> Column:
     return V.whole_number(info, "$.match_type_number")
 
 
-def clean_matches(raw: DataFrame) -> DataFrame:
+def clean_matches(raw: DataFrame, **more: Column) -> DataFrame:
     """One row per document with the match attributes the star schema is built from.
 
     * ``match_stage``: the event's match number, else its stage, else ``'NA'``.
@@ -33,6 +33,8 @@ def clean_matches(raw: DataFrame) -> DataFrame:
       ``'Tie'`` / ``'No result'`` for those results, else the result as written.
     * ``winner``: the winner or ``'NA'``; ``toss_decision`` in initial capitals.
     * Text values ``''``, ``'null'`` and backslash-n count as missing.
+
+    ``more`` names further columns, computed from the raw row.
     """
     info = F.col("info")
     event_date = iso_date(info, "$.dates[0]")
@@ -63,6 +65,7 @@ def clean_matches(raw: DataFrame) -> DataFrame:
         V.text(info, "$.toss.winner").alias("toss_winner"),
         F.initcap(V.text(info, "$.toss.decision")).alias("toss_decision"),
         *LINEAGE,
+        *[c.alias(name) for name, c in more.items()],
     )
     return dated.select(
         "match_type_number",
@@ -86,6 +89,7 @@ def clean_matches(raw: DataFrame) -> DataFrame:
         "toss_winner",
         "toss_decision",
         *LINEAGE,
+        *more,
     )
 
 

@@ -37,7 +37,7 @@ def ball_by_ball(
     """One row per delivery.
 
     Columns: document id, ``match_type_number``, ``match_type``, ``event_date``, ``year``,
-    ``first_team``, ``second_team``, ``balls_per_over`` (6 when missing), ``venue``,
+    ``first_team``, ``second_team``, ``balls_per_over`` (6 when missing), ``venue``, ``overs``,
     ``innings_index``, ``team`` (batting side), ``bowling_team`` (the other listed team),
     ``over_index``, ``over`` (as written, 0-based), ``ball_index``, ``batter``, ``bowler``,
     ``non_striker``, ``runs_batter``, ``runs_extras``, ``runs_total``, ``extras``
@@ -58,6 +58,7 @@ def ball_by_ball(
         V.get(info, "$.teams[1]", "string").alias("second_team"),
         F.coalesce(V.whole_number(info, "$.balls_per_over"), F.lit(6)).cast("bigint").alias("balls_per_over"),
         V.text(info, "$.venue").alias("venue"),
+        V.whole_number(info, "$.overs").alias("overs"),
     ]
     if with_rosters:
         doc_cols.append(V.get(info, "$.players", "map<string,array<string>>").alias("players"))
@@ -104,6 +105,21 @@ def ball_by_ball(
     return out
 
 
+def ball_table(raw: DataFrame) -> DataFrame:
+    """The ball-by-ball base as it is published for reports.
+
+    Innings and overs without deliveries keep a row (``ball_index`` NULL), and the document's
+    registry gives ``batter_id`` and ``bowler_id``.
+    """
+    person = lambda name: F.try_element_at("people", F.col(name)).alias(f"{name}_id")
+    return ball_by_ball(raw, keep_empty_innings=True, with_registry=True).select("*", person("batter"), person("bowler")).drop("people")
+
+
+def delivered(balls: DataFrame) -> DataFrame:
+    """The rows of :func:`ball_table` that are deliveries."""
+    return balls.filter(F.col("ball_index").isNotNull())
+
+
 def has_extra(kind: str) -> Column:
     return F.coalesce(F.map_contains_key(F.col("extras"), F.lit(kind)), F.lit(False))
 
@@ -126,13 +142,13 @@ def not_kind(*kinds: str):
     return lambda w: F.coalesce(~w["kind"].isin(*kinds), F.lit(True))
 
 
-def innings_summary_per_ball(raw: DataFrame) -> DataFrame:
+def innings_summary_per_ball(balls: DataFrame) -> DataFrame:
     """Per (match, batting team) totals counting each delivery once.
 
     ``over_played`` is the greatest over value + 1; ``extra_runs`` sums all extras members
     (NULL when no delivery has extras); ``wickets`` counts wicket entries.
     """
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     extra_sum = F.aggregate(F.map_values(F.col("extras")), F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0)))
     return b.groupBy("match_type_number", F.col("team").alias("team_name")).agg(
         (F.max("over") + 1).cast("bigint").alias("over_played"),

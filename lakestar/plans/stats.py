@@ -17,6 +17,7 @@ from lakestar.plans.clean import DOC_ID, clean_matches
 from lakestar.plans.deliveries import (
     NOT_BOWLER_WICKETS,
     ball_by_ball,
+    delivered,
     extra_value,
     has_extra,
     not_kind,
@@ -91,14 +92,12 @@ def toss_impact(matches: DataFrame) -> DataFrame:
 
 def chase_results(raw: DataFrame) -> DataFrame:
     """Batting first against chasing, per match type, over decided matches with two innings."""
-    clean = clean_matches(raw).select("match_type", "match_result", "winner", *DOC_ID)
-    teams = raw.select(
-        *DOC_ID,
-        F.size(F.coalesce(V.array("innings"), F.array())).alias("_innings"),
-        V.get("innings", "$[0].team", "string").alias("_bat_first"),
-        V.get("innings", "$[1].team", "string").alias("_bat_second"),
-    )
-    docs = clean.join(teams, DOC_ID).filter((F.col("_innings") >= 2) & (F.col("match_result") == DECLARED))
+    docs = clean_matches(
+        raw,
+        _innings=F.size(F.coalesce(V.array("innings"), F.array())),
+        _bat_first=V.get("innings", "$[0].team", "string"),
+        _bat_second=V.get("innings", "$[1].team", "string"),
+    ).filter((F.col("_innings") >= 2) & (F.col("match_result") == DECLARED))
     first = F.coalesce(F.col("winner") == F.col("_bat_first"), F.lit(False))
     second = F.coalesce((F.col("winner") == F.col("_bat_second")) & (F.col("winner") != F.col("_bat_first")), F.lit(False))
     return docs.groupBy("match_type").agg(
@@ -156,9 +155,9 @@ def _batting_events(b: DataFrame, keep: list[str]) -> DataFrame:
     return events.select(*keep, "_e.*").filter(F.col("name").isNotNull())
 
 
-def batter_totals(raw: DataFrame) -> DataFrame:
+def batter_totals(balls: DataFrame) -> DataFrame:
     """Batting record per batter, batting team and match type."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     events = _batting_events(b, [*DOC_ID, "team", "match_type"])
     out = F.when(~F.col("is_ball") & F.coalesce(F.col("kind") != "retired hurt", F.lit(True)), 1).otherwise(0)
     # Pre-aggregate per document so the distinct match count is a plain count afterwards.
@@ -191,9 +190,9 @@ def _bowling_measures(b: DataFrame) -> list:
     ]
 
 
-def bowler_totals(raw: DataFrame) -> DataFrame:
+def bowler_totals(balls: DataFrame) -> DataFrame:
     """Bowling record per bowler, bowling team and match type."""
-    b = ball_by_ball(raw).filter(F.col("bowler").isNotNull())
+    b = delivered(balls).filter(F.col("bowler").isNotNull())
     per_doc = b.select(
         "bowler", F.col("bowling_team").alias("team"), "match_type", *DOC_ID, *_bowling_measures(b)
     ).groupBy("bowler", "team", "match_type", *DOC_ID).agg(
@@ -209,18 +208,18 @@ def bowler_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def top_run_scorers(raw: DataFrame, top: int = 10) -> DataFrame:
+def top_run_scorers(balls: DataFrame, top: int = 10) -> DataFrame:
     """Top run scorers per calendar year and match type; ties at the cut are all kept."""
-    b = ball_by_ball(raw).filter(F.col("batter").isNotNull())
+    b = delivered(balls).filter(F.col("batter").isNotNull())
     runs = b.groupBy("year", "match_type", "batter", "team").agg(F.sum("runs_batter").cast("bigint").alias("runs"))
     w = Window.partitionBy("year", "match_type").orderBy(F.col("runs").desc_nulls_last())
     ranked = runs.withColumn("rank", F.rank().over(w).cast("bigint"))
     return ranked.filter(F.col("rank") <= top).select("year", "match_type", "batter", "team", "runs", "rank")
 
 
-def over_phase_runs(raw: DataFrame) -> DataFrame:
+def over_phase_runs(balls: DataFrame) -> DataFrame:
     """Runs, wickets and innings per 1-based over number and match type."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     per_innings = b.groupBy("match_type", (F.col("over") + 1).alias("over"), *DOC_ID, "innings_index").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.sum("runs_total").alias("runs"),
@@ -234,18 +233,18 @@ def over_phase_runs(raw: DataFrame) -> DataFrame:
     )
 
 
-def extras_by_kind(raw: DataFrame) -> DataFrame:
+def extras_by_kind(balls: DataFrame) -> DataFrame:
     """Deliveries and runs per kind of extra and match type."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     kinds = b.select("match_type", F.explode("extras").alias("extra_kind", "runs"))
     return kinds.groupBy("match_type", "extra_kind").agg(
         F.count(F.lit(1)).alias("deliveries"), F.sum("runs").cast("bigint").alias("runs")
     )
 
 
-def dismissal_kinds(raw: DataFrame) -> DataFrame:
+def dismissal_kinds(balls: DataFrame) -> DataFrame:
     """Wicket entries and deliveries carrying them, per kind and match type."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     keep = ["match_type", *DOC_ID, "innings_index", "over_index", "ball_index"]
     per_ball = _dismissal_rows(b, keep).groupBy(*keep, "kind").agg(F.count(F.lit(1)).alias("wickets"))
     return per_ball.groupBy("match_type", "kind").agg(
@@ -253,12 +252,11 @@ def dismissal_kinds(raw: DataFrame) -> DataFrame:
     )
 
 
-def innings_totals(raw: DataFrame) -> DataFrame:
+def innings_totals(balls: DataFrame) -> DataFrame:
     """One row per innings element with its deliveries, legal balls, total and wickets."""
-    b = ball_by_ball(raw, keep_empty_innings=True)
     delivered = F.col("ball_index").isNotNull()
     legal = delivered & ~has_extra("wides") & ~has_extra("noballs")
-    return b.groupBy(*DOC_ID, "innings_index").agg(
+    return balls.groupBy(*DOC_ID, "innings_index").agg(
         F.first("match_type_number").alias("match_type_number"),
         F.first("match_type").alias("match_type"),
         F.first("venue").alias("venue"),
@@ -270,9 +268,9 @@ def innings_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def innings_scores(raw: DataFrame) -> DataFrame:
+def innings_scores(balls: DataFrame) -> DataFrame:
     """Scorecard line of every innings."""
-    t = innings_totals(raw)
+    t = innings_totals(balls)
     return t.select(
         *DOC_ID,
         "innings_index",
@@ -285,12 +283,12 @@ def innings_scores(raw: DataFrame) -> DataFrame:
     )
 
 
-def venue_scores(raw: DataFrame) -> DataFrame:
+def venue_scores(matches: DataFrame, balls: DataFrame) -> DataFrame:
     """Matches, average first-innings total and highest innings total per short ground name."""
-    docs = raw.select(*DOC_ID, short_venue(V.text("info", "$.venue")).alias("venue_name")).filter(
+    docs = matches.select(*DOC_ID, short_venue(F.col("venue")).alias("venue_name")).filter(
         F.col("venue_name").isNotNull()
     )
-    t = innings_totals(raw)
+    t = innings_totals(balls)
     per_doc = t.groupBy(*DOC_ID).agg(
         F.max(F.when(F.col("deliveries") > 0, F.col("total"))).alias("_highest"),
         F.max(F.when(F.col("innings_index") == 0, F.col("total"))).alias("_first"),
@@ -370,9 +368,9 @@ def registry_players(raw: DataFrame) -> DataFrame:
     )
 
 
-def fielding_credits(raw: DataFrame) -> DataFrame:
+def fielding_credits(balls: DataFrame) -> DataFrame:
     """Dismissals credited to fielders per kind; caught-and-bowled credits the bowler."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     w = b.select("bowler", F.explode("wickets").alias("_w"))
     named = F.transform(V.array(F.col("_w.fielders")), lambda f: V.get(f, "$.name", "string"))
     bowler = F.when(F.col("_w.kind") == "caught and bowled", F.array(F.col("bowler"))).otherwise(F.array())
@@ -383,9 +381,9 @@ def fielding_credits(raw: DataFrame) -> DataFrame:
     return credits.groupBy("fielder", "kind").agg(F.count(F.lit(1)).alias("dismissals"))
 
 
-def batting_partnerships(raw: DataFrame) -> DataFrame:
+def batting_partnerships(balls: DataFrame) -> DataFrame:
     """Runs and balls of every partnership, each innings split at its fallen wickets."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     order = Window.partitionBy(*DOC_ID, "innings_index").orderBy("over_index", "ball_index").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -406,9 +404,9 @@ def batting_partnerships(raw: DataFrame) -> DataFrame:
     )
 
 
-def batting_scorecard(raw: DataFrame) -> DataFrame:
+def batting_scorecard(balls: DataFrame) -> DataFrame:
     """Each batter's runs, balls, boundaries and mode of dismissal in every innings."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     events = _batting_events(b, [*DOC_ID, "innings_index", "team", "over_index", "ball_index"])
     out_order = F.when(
         ~F.col("is_ball"),
@@ -424,9 +422,9 @@ def batting_scorecard(raw: DataFrame) -> DataFrame:
     ).select(*DOC_ID, "innings_index", "batter", "team", "runs", "balls", "fours", "sixes", "how_out")
 
 
-def bowling_scorecard(raw: DataFrame) -> DataFrame:
+def bowling_scorecard(balls: DataFrame) -> DataFrame:
     """Each bowler's balls, maidens, runs conceded, wickets, wides and no-balls per innings."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     per_over = b.select(
         *DOC_ID, "innings_index", "over_index", "bowler", "balls_per_over", *_bowling_measures(b)
     ).groupBy(*DOC_ID, "innings_index", "over_index", "bowler").agg(
@@ -453,18 +451,18 @@ def bowling_scorecard(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ approximate dashboards
 
 
-def approx_distinct_batters(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_batters(balls: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct batters per year and match type (mergeable sketch)."""
-    b = ball_by_ball(raw)
+    b = delivered(balls)
     return b.groupBy("year", "match_type").agg(
         F.approx_count_distinct("batter", rsd).cast("double").alias("approx_batters"),
         F.count(F.lit(1)).alias("deliveries"),
     )
 
 
-def approx_innings_total_quantiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_innings_total_quantiles(balls: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of innings totals (innings with a delivery)."""
-    t = innings_totals(raw).filter(F.col("deliveries") > 0)
+    t = innings_totals(balls).filter(F.col("deliveries") > 0)
     q = F.percentile_approx("total", [0.5, 0.9], accuracy)
     return t.groupBy("match_type").agg(F.count(F.lit(1)).alias("innings"), q.alias("_q")).select(
         "match_type", "innings", F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90")
@@ -608,3 +606,93 @@ def player_careers(raw: DataFrame) -> DataFrame:
         F.count_if("_listed").alias("matches"),
         *[F.sum(c).cast("bigint").alias(c) for c in ("runs", "balls_faced", "wickets", "catches")],
     )
+
+
+# ------------------------------------------------------------------ matchups, grounds and chases
+
+
+def batter_bowler_matchups(balls: DataFrame) -> DataFrame:
+    """Balls, runs and dismissals of every batter against every bowler, per match type.
+
+    People are told apart by the document's registry id as well as by name; a missing id is NULL.
+    """
+    out = F.filter(
+        F.coalesce("wickets", F.array()), lambda w: (w["player_out"] == F.col("batter")) & not_kind(*NOT_BOWLER_WICKETS)(w)
+    )
+    return delivered(balls).groupBy("match_type", "batter_id", "batter", "bowler_id", "bowler").agg(
+        F.count_if(~has_extra("wides")).alias("balls"),
+        F.coalesce(F.sum("runs_batter"), F.lit(0)).cast("bigint").alias("runs"),
+        F.sum(F.size(out)).cast("bigint").alias("dismissals"),
+    )
+
+
+def ground_records(balls: DataFrame) -> DataFrame:
+    """Highest and lowest completed innings totals per short ground name and match type, ties kept.
+
+    An innings is completed if another follows it, ten wickets fell, or all its overs were bowled.
+    """
+    legal = ~has_extra("wides") & ~has_extra("noballs")
+    ball = F.col("ball_index").isNotNull()
+    innings = balls.groupBy(*DOC_ID, "innings_index").agg(
+        *[F.first(c).alias(c) for c in ("venue", "match_type", "team", "overs", "balls_per_over")],
+        F.count_if(ball).alias("_balls"),
+        F.count_if(ball & legal).alias("_legal"),
+        F.sum(wicket_count()).alias("_wickets"),
+        F.coalesce(F.sum("runs_total"), F.lit(0)).cast("bigint").alias("total"),
+    )
+    last = F.max("innings_index").over(Window.partitionBy(*DOC_ID))
+    bowled = F.coalesce(F.col("_legal") >= F.col("overs") * F.col("balls_per_over"), F.lit(False))
+    completed = (
+        innings.withColumn("_last", last)
+        .filter((F.col("_balls") > 0) & ((F.col("innings_index") < F.col("_last")) | (F.col("_wickets") >= 10) | bowled))
+        .withColumn("venue_name", short_venue(F.col("venue")))
+        .filter(F.col("venue_name").isNotNull())
+    )
+    bounds = completed.groupBy("venue_name", "match_type").agg(F.max("total").alias("highest"), F.min("total").alias("lowest"))
+    records = bounds.select(
+        F.col("venue_name").alias("_venue"),
+        F.col("match_type").alias("_type"),
+        F.expr("stack(2, 'highest', highest, 'lowest', lowest) AS (record, _total)"),
+    )
+    held = (F.col("venue_name") == F.col("_venue")) & F.col("match_type").eqNullSafe(F.col("_type")) & (F.col("total") == F.col("_total"))
+    return completed.join(records, held).select("venue_name", "match_type", "record", *DOC_ID, "innings_index", "team", "total")
+
+
+def chase_win_rates(matches: DataFrame, balls: DataFrame) -> DataFrame:
+    """How often chasing sides won from each state: overs gone, wickets lost and runs needed (by tens).
+
+    A state is taken after each over of the second innings of a decided match with limited overs.
+    """
+    overs = (
+        balls.filter(F.col("innings_index") < 2)
+        .groupBy(*DOC_ID, "innings_index", "over_index")
+        .agg(
+            F.first("team").alias("team"),
+            F.coalesce(F.sum("runs_total"), F.lit(0)).alias("_runs"),
+            F.coalesce(F.sum(wicket_count()), F.lit(0)).alias("_out"),
+        )
+    )
+    document = Window.partitionBy(*DOC_ID)
+    so_far = document.orderBy("innings_index", "over_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    second = F.col("innings_index") == 1
+    states = overs.select(
+        *DOC_ID,
+        "innings_index",
+        "over_index",
+        F.col("team").alias("_chasing"),
+        F.max(F.when(~second, F.col("team"))).over(document).alias("_set_by"),
+        (F.sum(F.when(~second, F.col("_runs")).otherwise(-F.col("_runs"))).over(so_far) + 1).alias("needed"),
+        F.sum(F.when(second, F.col("_out")).otherwise(0)).over(so_far).cast("bigint").alias("wickets"),
+    ).filter(second & F.col("over_index").isNotNull() & (F.col("needed") >= 1) & (F.col("_chasing") != F.col("_set_by")))
+    decided = matches.filter((F.col("match_result") == DECLARED) & F.col("overs").isNotNull())
+    chases = states.join(decided.select(*DOC_ID, "match_type", "winner"), DOC_ID).filter(F.col("winner").isin(F.col("_chasing"), F.col("_set_by")))
+    return (
+        chases.groupBy(
+            "match_type",
+            (F.col("over_index") + 1).alias("overs_gone"),
+            "wickets",
+            (F.floor(F.col("needed") / 10) * 10).cast("bigint").alias("needed_from"),
+        )
+        .agg(F.count("*").alias("chases"), F.count_if(F.col("winner") == F.col("_chasing")).alias("wins"))
+        .withColumn("win_rate", F.col("wins") / F.col("chases"))
+    )

@@ -592,3 +592,65 @@ def player_careers(repaired):
                     if fid is not None:
                         acc[fid][6] += 1
     return {k: (sorted(v[0]), sorted(v[1]), len(v[2]), v[3], v[4], v[5], v[6]) for k, v in acc.items()}
+
+
+def _innings_balls(innings):
+    return [d for over in (innings.get("overs") or []) for d in (over.get("deliveries") or [])]
+
+
+def _total(deliveries):
+    return sum(whole((d.get("runs") or {}).get("total")) or 0 for d in deliveries)
+
+
+def batter_bowler_matchups(repaired):
+    out = defaultdict(lambda: [0, 0, 0])
+    not_credited = {"run out", "retired hurt", "retired out", "obstructing the field"}
+    for r in repaired:
+        people = at(r["info"], "registry", "people") or {}
+        for d in (d for inn in r["innings"] for d in _innings_balls(inn)):
+            batter, bowler = d.get("batter"), d.get("bowler")
+            row = out[(text(at(r["info"], "match_type")), people.get(batter), batter, people.get(bowler), bowler)]
+            row[0] += "wides" not in (d.get("extras") or {})
+            row[1] += whole((d.get("runs") or {}).get("batter")) or 0
+            row[2] += sum(w.get("player_out") == batter and w.get("kind") not in not_credited for w in d.get("wickets") or [])
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def ground_records(repaired):
+    completed = defaultdict(list)
+    for r in repaired:
+        info = r["info"]
+        venue, overs, per_over = text(info.get("venue")), whole(info.get("overs")), whole(info.get("balls_per_over"))
+        for i, inn in enumerate(r["innings"]):
+            ds = _innings_balls(inn)
+            legal = sum(not {"wides", "noballs"} & set(d.get("extras") or {}) for d in ds)
+            out = sum(len(d.get("wickets") or []) for d in ds)
+            full = overs is not None and legal >= overs * (per_over or 6)
+            if venue is not None and ds and (i + 1 < len(r["innings"]) or out >= 10 or full):
+                place = (r["stg_file_name"], r["stg_file_row_number"], i, inn.get("team"), _total(ds))
+                completed[(venue.split(",")[0], text(info.get("match_type")))].append(place)
+    records = set()
+    for key, places in completed.items():
+        for record, best in (("highest", max), ("lowest", min)):
+            total = best(p[4] for p in places)
+            records |= {(*key, record, *p) for p in places if p[4] == total}
+    return records
+
+
+def chase_win_rates(repaired):
+    out = defaultdict(lambda: [0, 0])
+    for r, m in zip(repaired, clean_matches(repaired)):
+        if r["info"].get("overs") is None or m["match_result"] != "Result declared" or len(r["innings"]) < 2:
+            continue
+        first, second = r["innings"][:2]
+        if first.get("team") == second.get("team") or m["winner"] not in (first.get("team"), second.get("team")):
+            continue
+        needed, wickets = _total(_innings_balls(first)) + 1, 0
+        for n, over in enumerate(second.get("overs") or [], 1):
+            needed -= _total(over.get("deliveries") or [])
+            wickets += sum(len(d.get("wickets") or []) for d in over.get("deliveries") or [])
+            if needed >= 1:
+                state = out[(m["match_type"], n, wickets, needed // 10 * 10)]
+                state[0] += 1
+                state[1] += m["winner"] == second.get("team")
+    return {k: (n, won, won / n) for k, (n, won) in out.items()}

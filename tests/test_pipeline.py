@@ -197,3 +197,13 @@ def test_dimension_merge_laws(spark, small_dir):
     third = CricketPipeline(spark, small_dir, warehouse_root=f"{warehouse_root(spark)}/dimension-runs-laws")
     again = {(r.dimension, r.member, r.member_id) for df in _members(third).values() for r in df.collect()}
     assert again == {(r.dimension, r.member, r.member_id) for r in rows}
+
+
+def test_matchups_records_and_chases(spark, case):
+    src, _, repaired = case
+    matchups = {tuple(r[:5]): tuple(r[5:]) for r in jobs.batter_bowler_matchups(spark, src).collect()}
+    assert matchups == model.batter_bowler_matchups(repaired)
+    records = [tuple(r) for r in jobs.ground_records(spark, src).collect()]
+    assert len(records) == len(set(records)) and set(records) == model.ground_records(repaired)
+    chases = {tuple(r[:4]): tuple(r[4:]) for r in jobs.chase_win_rates(spark, src).collect()}
+    assert chases == model.chase_win_rates(repaired)

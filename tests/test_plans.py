@@ -17,6 +17,11 @@ def repaired(spark, small_dir):
     return CricketPipeline(spark, small_dir).repaired()
 
 
+@pytest.fixture(scope="module")
+def balls(spark, small_dir):
+    return CricketPipeline(spark, small_dir).balls()
+
+
 def test_flattening_stays_in_the_scan_stage(repaired):
     for df in (clean.clean_deliveries(repaired), clean.clean_players(repaired), clean.clean_deliveries_positions(repaired)):
         p = plan(df)
@@ -27,8 +32,8 @@ def test_flattening_stays_in_the_scan_stage(repaired):
 
 def test_json_parsed_once_per_row(spark, small_dir):
     files = landed.read_landed(spark, f"{small_dir}/match_files.parquet")
-    assert plan(landed.load_raw(files)).count("parseJson") == 1
-    assert plan(landed.load_audit(files)).count("parseJson") == 1
+    for df in (landed.load_raw(files), landed.load_audit(files)):  # arrays and other texts each have a parser
+        assert plan(df).count("from_json") + plan(df).count("JsonToStructsEvaluator") == 2
 
 
 def test_version_choice_collapses_before_the_shuffle(spark, small_dir):
@@ -44,10 +49,21 @@ def test_version_choice_collapses_before_the_shuffle(spark, small_dir):
     "job",
     [innings_summary_per_ball, stats.batter_totals, stats.batting_scorecard, stats.fielding_credits, stats.over_phase_runs],
 )
-def test_reports_scan_the_documents_once(repaired, job):
-    assert plan(job(repaired)).count("FileScan parquet") == 1
+def test_reports_scan_the_balls_once_and_no_documents(balls, job):
+    p = plan(job(balls))
+    assert p.count("FileScan parquet") == 1
+    assert "innings:variant" not in p
+
+
+def test_chase_results_scan_the_documents_once(repaired):
+    assert plan(stats.chase_results(repaired)).count("FileScan parquet") == 1
+
+
+def test_documents_stay_where_they_are_when_versions_are_chosen(spark, small_dir):
+    p = plan(landed.raw_of(CricketPipeline(spark, small_dir).versions()))
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
 
 
-def test_aggregates_are_partial_first(repaired):
-    p = plan(stats.batter_totals(repaired))
+def test_aggregates_are_partial_first(balls):
+    p = plan(stats.batter_totals(balls))
     assert "partial_sum" in p
