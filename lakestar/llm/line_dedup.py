@@ -79,6 +79,23 @@ def _texts(batches):
             yield pa.record_batch([key.view(np.int64), lines.take(pa.array(line[first]))], names=["id", "text"])
 
 
+def _differing(batches):
+    """Cuts off what both texts of a pair begin and end with, which leaves their edit distance as it is."""
+    for batch in batches:
+        rest = []
+        for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
+            x, y = (np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in (a, b))
+            n = min(len(x), len(y))
+            differ = np.flatnonzero(x[:n] != y[:n])
+            start = int(differ[0]) if len(differ) else n
+            n -= start
+            differ = np.flatnonzero(x[len(x) - n :][::-1] != y[len(y) - n :][::-1])
+            end = int(differ[0]) if len(differ) else n
+            rest.append((a[start : len(a) - end], b[start : len(b) - end]))
+        texts = [pa.array([pair[i] for pair in rest], pa.string()) for i in (0, 1)]
+        yield pa.record_batch([*batch.select(["a", "b", "most"]).columns, *texts], names=["a", "b", "most", "text_a", "text_b"])
+
+
 def line_table(texts: DataFrame) -> DataFrame:
     """(doc_id, text_key, at, line, n_words, simhash) for every line with a word.
 
@@ -110,7 +127,8 @@ def repeated_lines(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
         most = F.floor((1 - similarity) * longest + F.lit(1e-9)).cast("int")
         a, b = F.split("text_a", " "), F.split("text_b", " ")
         shared = 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
-        likely = stored(pairs.withColumn("most", most).filter(near & shared), "likely")
+        candidates = pairs.withColumn("most", most).filter(near & shared)
+        likely = stored(candidates.mapInArrow(_differing, "a long, b long, most int, text_a string, text_b string"), "likely")
         return likely.filter("levenshtein(text_a, text_b, most) >= 0").select("a", "b")
 
     groups, _ = near_groups(_buckets(lines), items, alike)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from lakestar.llm.decontamination import closest, drop_leaking, find_leaks
-from lakestar.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
+from lakestar.llm.line_dedup import _differing, drop_repeated_lines, remove_repeated_lines
 
 
 def test_keeps_first_of_like_lines(documents, prose):
@@ -86,3 +86,12 @@ def test_drops_leaking_documents(leaky, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*range(200), 900, 901, 902} - leaking)
     assert find_leaks(documents([]), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_cutting_shared_ends_keeps_the_edit_distance(spark):
+    texts = ["", "a", "aa", "aaa", "abca", "été sur l'eau", "étés sur eau", "x🙂y", "x🙃y", "🙂🙂", "abcabc"]
+    rows = [(i, j, 99, a, b) for i, a in enumerate(texts) for j, b in enumerate(texts)]
+    schema = "a long, b long, most int, text_a string, text_b string"
+    pairs = spark.createDataFrame(rows, schema)
+    distance = lambda df: {(r.a, r.b): r.d for r in df.selectExpr("a", "b", "levenshtein(text_a, text_b) AS d").collect()}
+    assert distance(pairs.mapInArrow(_differing, schema)) == distance(pairs)
