@@ -1,20 +1,21 @@
 """Fuzzy line deduplication: one occurrence of every group of like lines stays in the corpus.
 
-Lines are compared by their words in lower case.  Equal lines share a hash.  For lines that
-differ in a few words, a simhash gives each line 64 bits of which similar lines share most: cut
-into six blocks, two lines at most three bits apart agree on three whole blocks at least, so
-lines are joined on every choice of three blocks and the candidates' edit distance is checked.
-
-Words are hashed and their bits counted for whole batches of texts at once; everything else is
-DataFrame expressions.
+Lines with equal words, letter case and marks aside, share a hash.  Lines that differ in a few words
+or characters are found by their shingles, the runs of a few characters that each one holds: a
+random order of all shingles gives two lines the same first shingle with the chance of their
+overlap, so lines that agree on the first shingles of two orders are candidates, and there are many
+pairs of orders.  The edit distance of the candidates decides.  Shingles are shorter in short lines,
+where one changed character spoils a larger part of them.
+
+Words and shingles are hashed for whole batches of texts at once; everything else is DataFrame
+expressions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +23,16 @@ from lakestar.llm import textbytes as T
 from lakestar.llm.common import identified, stored
 from lakestar.llm.near_links import near_groups
 
-#: First bit and width of each block.
-BLOCKS = [(0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10)]
 #: Lines of fewer words are only compared for equality.
 FUZZY_WORDS = 5
+#: Most characters of a line, and characters of its shingles.
+SHINGLES = [(30, 3), (60, 4), (150, 6), (1 << 31, 8)]
+#: Pairs of orders in which lines are compared by their first shingles.
+PAIRS = 60
+#: An odd multiplier for each order.
+ORDERS = (T.mixed(np.arange(1, 2 * PAIRS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+#: Characters of the runs that are counted before an edit distance is taken, and counters for them.
+RUN, COUNTERS = 3, 1024
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -55,16 +62,12 @@ def _table(batches):
             first, key = _line_hashes(word, line)
             if not len(first):
                 continue
-            n = np.diff(np.append(first, len(word)))
-            bits = np.unpackbits(word.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            votes = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-            simhash = np.packbits(2 * votes > n[:, None], axis=1, bitorder="little").view(np.int64).reshape(-1)
             rows = row[line[first]]
             at = line[first] - np.searchsorted(row, rows)
             ids = batch.slice(a, b - a).select(["doc_id", "text_key"]).take(pa.array(rows))
             yield pa.record_batch(
-                [*ids.columns, pa.array(at, pa.int32()), key.view(np.int64), pa.array(n, pa.int32()), simhash],
-                names=["doc_id", "text_key", "at", "line", "n_words", "simhash"],
+                [*ids.columns, pa.array(at, pa.int32()), key.view(np.int64)],
+                names=["doc_id", "text_key", "at", "line"],
             )
 
 
@@ -76,12 +79,74 @@ def _texts(batches):
             first, key = _line_hashes(word, line)
             every = np.append(start, len(data)).astype(np.int32)
             lines = pa.StringArray.from_buffers(len(start), pa.py_buffer(every), pa.py_buffer(data))
-            yield pa.record_batch([key.view(np.int64), lines.take(pa.array(line[first]))], names=["id", "text"])
+            texts = pc.utf8_rtrim(lines.take(pa.array(line[first])), "\r\n")
+            yield pa.record_batch([key.view(np.int64), texts], names=["id", "text"])
+
+
+def _runs(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every run of ``n`` characters, row by row."""
+    data, offsets = T.buffer_of(texts)
+    start = np.flatnonzero((data & 0xC0) != 0x80)  # first byte of each character
+    if len(start) < n:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    end = np.append(start, len(data))[n:]
+    start = start[: len(end)]
+    row = np.searchsorted(offsets, start, side="right") - 1
+    whole = end <= offsets[row + 1]
+    return T.stretch_hash(T.prefix_sums(data), start[whole], end[whole]), row[whole]
+
+
+def _first_shingles(similarity: float):
+    """For every line, a bucket for each pair of orders: lines with the same first shingles share it.
+
+    Lines are compared with those of the same range of lengths; a range reaches down to the shortest
+    line that can be like one in it.
+    """
+
+    def buckets(batches):
+        for batch in batches:
+            texts, length = batch.column("text"), pc.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False)
+            shorter = 0
+            for k, (most, n) in enumerate(SHINGLES):
+                chosen = np.flatnonzero((length >= similarity * shorter) & (length <= most))
+                shorter = most
+                marked = pc.binary_join_element_wise("\x01\x01", texts.take(pa.array(chosen)), "\x01\x01", "")  # ends count as characters
+                for a, b in T.pieces(T.buffer_of(marked)[1], 1 << 16):
+                    shingle, row = _runs(marked.slice(a, b - a), n)
+                    if not len(row):
+                        continue
+                    first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+                    shingle = (shingle >> np.uint64(32)).astype(np.uint32)
+                    least = np.stack([np.minimum.reduceat(shingle * order, first) for order in ORDERS]).astype(np.uint64)
+                    pair = np.arange(PAIRS, dtype=np.uint64)[:, None] * np.uint64(len(SHINGLES)) + np.uint64(k)
+                    bucket = T.mixed(T.mixed(least[::2] << np.uint64(32) | least[1::2]) + pair)
+                    ids = batch.column("id").take(pa.array(chosen[a + row[first]])).to_numpy()
+                    yield pa.record_batch([bucket.reshape(-1).view(np.int64), np.tile(ids, PAIRS)], names=["bucket", "id"])
+
+    return buckets
+
+
+def _possible(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The pairs whose edit distance can be ``most`` or less.
+
+    One edit takes away at most ``RUN`` runs of characters and adds as many, so texts whose counts of runs
+    differ by more than that for each edit are further apart.  Runs that share a counter only lessen the difference.
+    """
+    counts = []
+    for side in ("text_a", "text_b"):
+        run, row = _runs(batch.column(side), RUN)
+        counted = np.bincount(row * COUNTERS + (run >> np.uint64(54)).astype(np.int64), minlength=len(batch) * COUNTERS)
+        counts.append(counted.reshape(-1, COUNTERS))
+    differ = np.abs(counts[0] - counts[1]).sum(axis=1)
+    return batch.filter(pa.array(differ <= 2 * RUN * batch.column("most").to_numpy()))
 
 
 def _differing(batches):
-    """Cuts off what both texts of a pair begin and end with, which leaves their edit distance as it is."""
-    for batch in batches:
+    """Cuts off what both texts of a pair begin and end with, which leaves their edit distance as it is.
+
+    Pairs that are surely more than ``most`` edits apart are left out.
+    """
+    for batch in (_possible(b.slice(i, 1000)) for b in batches for i in range(0, len(b), 1000)):
         rest = []
         for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
             x, y = (np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in (a, b))
@@ -97,41 +162,30 @@ def _differing(batches):
 
 
 def line_table(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_key, at, line, n_words, simhash) for every line with a word.
+    """(doc_id, text_key, at, line) for every line with a word.
 
-    ``at`` counts lines from 0 and ``line`` is a hash of the line's words.  A bit of ``simhash`` is set
-    if more than half of the words' hashes have it.
+    ``at`` counts lines from 0 and ``line`` is a hash of the line's words.
     """
-    return texts.mapInArrow(_table, "doc_id long, text_key long, at int, line long, n_words int, simhash long")
-
-
-def _buckets(lines: DataFrame) -> DataFrame:
-    """(bucket, id) for every choice of three blocks of every different line."""
-    block = [F.shiftrightunsigned("simhash", first).bitwiseAND((1 << width) - 1) for first, width in BLOCKS]
-    keys = []
-    for n, (a, b, c) in enumerate(combinations(range(len(BLOCKS)), 3)):
-        parts = [F.shiftleft(F.lit(n).cast("long"), 40), F.shiftleft(block[a], 22), F.shiftleft(block[b], 11), block[c]]
-        keys.append(parts[0].bitwiseOR(parts[1]).bitwiseOR(parts[2]).bitwiseOR(parts[3]))
-    different = lines.filter(F.col("n_words") >= FUZZY_WORDS).groupBy("line").agg(F.any_value("simhash").alias("simhash"))
-    return different.select(F.explode(F.array(*keys)).alias("bucket"), F.col("line").alias("id"))
+    return texts.mapInArrow(_table, "doc_id long, text_key long, at int, line long")
 
 
 def repeated_lines(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, text_key, repeats): the places of all lines that an earlier like line makes superfluous."""
     lines = stored(line_table(texts), "lines")
-    items = texts.mapInArrow(_texts, "id long, text string")
+    items = stored(texts.mapInArrow(_texts, "id long, text string").groupBy("id").agg(F.min("text").alias("text")), "different")
+    buckets = items.filter(F.size(F.split("text", r"[^\p{L}\p{N}]+")) >= FUZZY_WORDS).mapInArrow(_first_shingles(similarity), "bucket long, id long")
 
     def alike(pairs: DataFrame) -> DataFrame:
         longest = F.greatest(F.length("text_a"), F.length("text_b"))
-        near = F.length("text_a") + F.length("text_b") - longest >= similarity * longest
         most = F.floor((1 - similarity) * longest + F.lit(1e-9)).cast("int")
+        near = F.abs(F.length("text_a") - F.length("text_b")) <= F.col("most")
         a, b = F.split("text_a", " "), F.split("text_b", " ")
         shared = 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
         candidates = pairs.withColumn("most", most).filter(near & shared)
         likely = stored(candidates.mapInArrow(_differing, "a long, b long, most int, text_a string, text_b string"), "likely")
         return likely.filter("levenshtein(text_a, text_b, most) >= 0").select("a", "b")
 
-    groups, _ = near_groups(_buckets(lines), items, alike)
+    groups, _ = near_groups(buckets, items, alike)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key", "at")
     grouped = lines.select("doc_id", "text_key", "at", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
     grouped = grouped.select("doc_id", "text_key", "at", F.coalesce("group", "line").alias("group"), place.alias("place"))
@@ -143,9 +197,11 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     """The columns of ``docs`` with repeated lines taken out of ``text``, and two more at the end.
 
     ``_lines`` counts the text's lines and ``_removed`` those taken out.  Lines are alike if their
-    words are equal, letter case and marks aside, or if they share half of their words and differ by
-    an edit distance of at most ``1 - similarity`` of their length; whatever such likeness connects is one group, of which the
-    first line stays: that of the smallest doc_id (NULL last), and the earliest in its text.
+    words are equal, letter case and marks aside, or if they share half of their words and their edit distance in lower case is at most
+    ``1 - similarity`` of the longer one's length; whatever such likeness connects is one group, of which the
+    first line stays: that of the smallest doc_id (NULL last), and the earliest in its text.  Lines that
+    differ are found by chance: nearly always if one word differs, less surely the more of a line's
+    characters are changed here and there.
     Lines without words always stay, a NULL text stays NULL, and repeated rows count as one document.
     """
     gone = repeated_lines(identified(docs), similarity).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "repeats")

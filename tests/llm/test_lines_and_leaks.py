@@ -95,3 +95,18 @@ def test_cutting_shared_ends_keeps_the_edit_distance(spark):
     pairs = spark.createDataFrame(rows, schema)
     distance = lambda df: {(r.a, r.b): r.d for r in df.selectExpr("a", "b", "levenshtein(text_a, text_b) AS d").collect()}
     assert distance(pairs.mapInArrow(_differing, schema)) == distance(pairs)
+
+
+def _second_lines_removed(documents, pairs):
+    rows = [(i, a) for i, (a, _) in enumerate(pairs)] + [(1000 + i, b) for i, (_, b) in enumerate(pairs)]
+    return remove_repeated_lines(documents(rows)).filter("doc_id >= 1000 AND _removed = 1").count()
+
+
+def test_finds_lines_with_one_other_word_at_any_length(documents, prose):
+    pairs = []
+    for i in range(104):
+        words = prose(3000 + i, 5 + i // 4).split()
+        near = list(words)
+        near[i % len(words)] = words[i % len(words)][:-1] + "q"
+        pairs.append((" ".join(words), " ".join(near)))
+    assert _second_lines_removed(documents, pairs) >= 0.9 * len(pairs)
