@@ -179,9 +179,7 @@ def repeated_lines(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
         longest = F.greatest(F.length("text_a"), F.length("text_b"))
         most = F.floor((1 - similarity) * longest + F.lit(1e-9)).cast("int")
         near = F.abs(F.length("text_a") - F.length("text_b")) <= F.col("most")
-        a, b = F.split("text_a", " "), F.split("text_b", " ")
-        shared = 2 * F.size(F.array_intersect(a, b)) >= F.least(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
-        candidates = pairs.withColumn("most", most).filter(near & shared)
+        candidates = pairs.withColumn("most", most).filter(near)
         likely = stored(candidates.mapInArrow(_differing, "a long, b long, most int, text_a string, text_b string"), "likely")
         return likely.filter("levenshtein(text_a, text_b, most) >= 0").select("a", "b")
 
@@ -197,7 +195,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     """The columns of ``docs`` with repeated lines taken out of ``text``, and two more at the end.
 
     ``_lines`` counts the text's lines and ``_removed`` those taken out.  Lines are alike if their
-    words are equal, letter case and marks aside, or if they share half of their words and their edit distance in lower case is at most
+    words are equal, letter case and marks aside, or if their edit distance in lower case is at most
     ``1 - similarity`` of the longer one's length; whatever such likeness connects is one group, of which the
     first line stays: that of the smallest doc_id (NULL last), and the earliest in its text.  Lines that
     differ are found by chance: nearly always if one word differs, less surely the more of a line's

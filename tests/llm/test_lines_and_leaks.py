@@ -110,3 +110,12 @@ def test_finds_lines_with_one_other_word_at_any_length(documents, prose):
         near[i % len(words)] = words[i % len(words)][:-1] + "q"
         pairs.append((" ".join(words), " ".join(near)))
     assert _second_lines_removed(documents, pairs) >= 0.9 * len(pairs)
+
+
+def test_edit_distance_alone_decides(documents):
+    # Made up for the test: a scan with a wrong letter in most words, and a table row with one other field.
+    pairs = [
+        ("several letters scanned wrongly throughout another printed sentence", "sevcral lettcrs scanncd wrong1y throughout anothcr printcd sentencc"),
+        ("harbour,lantern,orchard,meadow,granite,willow", "harbour,lantern,orchard,meadow,granite,wilted"),
+    ]
+    assert _second_lines_removed(documents, pairs) == 2
