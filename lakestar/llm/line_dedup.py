@@ -23,8 +23,6 @@ from lakestar.llm import textbytes as T
 from lakestar.llm.common import identified, stored
 from lakestar.llm.near_links import near_groups
 
-#: Lines of fewer words are only compared for equality.
-FUZZY_WORDS = 5
 #: Most characters of a line, and characters of its shingles.
 SHINGLES = [(30, 3), (60, 4), (150, 6), (1 << 31, 8)]
 #: Pairs of orders in which lines are compared by their first shingles.
@@ -173,7 +171,7 @@ def repeated_lines(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, text_key, repeats): the places of all lines that an earlier like line makes superfluous."""
     lines = stored(line_table(texts), "lines")
     items = stored(texts.mapInArrow(_texts, "id long, text string").groupBy("id").agg(F.min("text").alias("text")), "different")
-    buckets = items.filter(F.size(F.split("text", r"[^\p{L}\p{N}]+")) >= FUZZY_WORDS).mapInArrow(_first_shingles(similarity), "bucket long, id long")
+    buckets = items.mapInArrow(_first_shingles(similarity), "bucket long, id long")
 
     def alike(pairs: DataFrame) -> DataFrame:
         longest = F.greatest(F.length("text_a"), F.length("text_b"))

@@ -119,3 +119,8 @@ def test_edit_distance_alone_decides(documents):
         ("harbour,lantern,orchard,meadow,granite,willow", "harbour,lantern,orchard,meadow,granite,wilted"),
     ]
     assert _second_lines_removed(documents, pairs) == 2
+
+
+def test_short_lines_and_lines_without_spaces_can_be_alike(documents):
+    pairs = [("Page 12 of 90", "Page 13 of 90"), ("Chapter", "Chaptor"), ("春の朝に古い港の町を静かに歩いていた", "春の朝に古い港の町を静かに歩いている"), ("one", "two")]
+    assert _second_lines_removed(documents, pairs) == 3
