@@ -29,7 +29,7 @@ from lakestar.llm.common import read_table
 def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in every document; live-looking ones told from widely copied examples."""
     found = secret_scan.find_secrets(read_table(spark, source_dir, "documents"))
-    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans", "n_live", "n_copied")
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans", "n_live", "n_copied", "held")
 
 
 def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Fixed patterns find assignments of passwords and keys, access key ids and long hexadecimal
 strings.  A pattern alone can't tell a live credential from the sample key that every tutorial
 copies, so every credential-shaped value is also counted over the whole corpus: how many
-repositories and how many owners hold it.  A value that one owner alone holds looks live and is
-reported as a span of its own; one that many owners share is an example.
+repositories and how many owners hold it.  A value that one owner alone holds in a few repositories
+looks live and is reported as a span of its own; one that many owners share, or that is copied
+through many repositories of one owner, is an example.
 
 Everything runs as DataFrame expressions; values leave the scan only as hashes.
 """
@@ -25,6 +26,7 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
     ("live", r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
 ]
+HELD = ["start", "end", "owners", "repositories"]
 BASE_KINDS = [kind for kind, *_ in PATTERNS[:3]]
 
 
@@ -66,14 +68,15 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1, most_repositories: int = 10) -> DataFrame:
     """Credentials in every text, and how widely each credential-shaped value is held.
 
     Returns one row per row of ``docs``: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the
     matches of the fixed patterns; ``base``, those matches as ``kind:start:end`` joined by commas;
     ``spans``, the same with the owner-specific values (kind ``live``) among them; ``n_live`` and
-    ``n_copied``, how many credential-shaped values are held by at most ``most_owners`` owners
-    and by more.  Positions count characters and ends are exclusive.
+    ``n_copied``, how many credential-shaped values are held by at most ``most_owners`` owners in at
+    most ``most_repositories`` repositories, and how many by more; and ``held``, each such value as
+    ``start:end:owners:repositories`` joined by commas.  Positions count characters and ends are exclusive.
 
     ``owner`` and ``repository`` name the columns to count by; a repository belongs to one owner.
     A NULL text is empty; NULL owners count together as one.  Repeated rows get equal results.
@@ -109,12 +112,13 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     )
     span = F.struct("start", "kind", "end")
     base = F.col("kind") < live
-    owned = F.col("owners") <= most_owners
-    shaped = spans.filter(~base).join(held, "value").select("row", "kind", "start", "end", owned.alias("owned"))
+    owned = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    place = F.struct(*HELD)
+    shaped = spans.filter(~base).join(held, "value").select("row", "kind", "start", "end", owned.alias("owned"), place.alias("place"))
     per_row = (
         spans.filter(base)
         .select("row", "kind", "start", "end", F.lit(None).cast("boolean").alias("owned"))
-        .unionByName(shaped)
+        .unionByName(shaped, allowMissingColumns=True)
         .groupBy("row")
         .agg(
             *[F.count_if(F.col("kind") == k).alias(f"n_{kind}") for k, kind in enumerate(BASE_KINDS)],
@@ -122,6 +126,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
             F.collect_list(F.when(base | F.col("owned"), span)).alias("spans"),
             F.count_if("owned").alias("n_live"),
             F.count_if(~F.col("owned")).alias("n_copied"),
+            F.collect_list("place").alias("held"),
         )
     )
     counts = [f"n_{kind}" for kind in BASE_KINDS]
@@ -131,4 +136,5 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         F.coalesce(_joined(F.col("base")), F.lit("")).alias("base"),
         F.coalesce(_joined(F.col("spans")), F.lit("")).alias("spans"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_copied")],
+        F.coalesce(F.array_join(F.transform(F.sort_array("held"), lambda v: F.concat_ws(":", *[v[c] for c in HELD])), ","), F.lit("")).alias("held"),
     )
