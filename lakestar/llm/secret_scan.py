@@ -2,7 +2,7 @@
 
 Fixed patterns find assignments of passwords and keys, access key ids and long hexadecimal
 strings.  A pattern alone can't tell a live credential from the sample key that every tutorial
-copies, so every credential-shaped value is also counted over the whole corpus: how many
+copies, so every value found, and every other credential-shaped one, is also counted over the whole corpus: how many
 repositories and how many owners hold it.  A value that one owner alone holds in a few repositories
 looks live and is reported as a span of its own; one that many owners share, or that is copied
 through many repositories of one owner, is an example.
@@ -20,11 +20,12 @@ from lakestar.llm.common import let, stored
 #: kind, pattern, group that holds the value, fewest characters of the value.  In order of kind.
 #: A pattern that takes a whole run of characters asks for the fewest itself, so short runs cost nothing;
 #: an assignment of a short value must match first, as the text it covers can't hold another match.
+#: In a run of any characters ``=`` can only come last: before that it ends a name, which is no part of the value.
 PATTERNS = [
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("live", r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
+    ("live", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*+(?![A-Za-z0-9+/_-])", 0, 20),
 ]
 HELD = ["start", "end", "owners", "repositories"]
 BASE_KINDS = [kind for kind, *_ in PATTERNS[:3]]
@@ -74,9 +75,10 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     Returns one row per row of ``docs``: ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the
     matches of the fixed patterns; ``base``, those matches as ``kind:start:end`` joined by commas;
     ``spans``, the same with the owner-specific values (kind ``live``) among them; ``n_live`` and
-    ``n_copied``, how many credential-shaped values are held by at most ``most_owners`` owners in at
+    ``n_copied``, how many values of any kind are held by at most ``most_owners`` owners in at
     most ``most_repositories`` repositories, and how many by more; and ``held``, each such value as
-    ``start:end:owners:repositories`` joined by commas.  Positions count characters and ends are exclusive.
+    ``start:end:owners:repositories`` joined by commas.  A value that several patterns find at one
+    place counts once.  Positions count characters and ends are exclusive.
 
     ``owner`` and ``repository`` name the columns to count by; a repository belongs to one owner.
     A NULL text is empty; NULL owners count together as one.  Repeated rows get equal results.
@@ -104,30 +106,26 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         .filter((F.col("value_length") >= least) & ((F.col("kind") != live) | F.col("mixed")))
     )
     held = (
-        spans.filter(F.col("kind") == live)
-        .groupBy("value", "owner")
+        spans.groupBy("value", "owner")
         .agg(F.count_distinct("repository").alias("repositories"))
         .groupBy("value")
         .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    span = F.struct("start", "kind", "end")
     base = F.col("kind") < live
-    owned = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
-    place = F.struct(*HELD)
-    shaped = spans.filter(~base).join(held, "value").select("row", "kind", "start", "end", owned.alias("owned"), place.alias("place"))
+    owned = lambda v: (v["owners"] <= most_owners) & (v["repositories"] <= most_repositories)
+    place = F.struct((F.col("end") - F.col("value_length")).alias("start"), *HELD[1:])
     per_row = (
-        spans.filter(base)
-        .select("row", "kind", "start", "end", F.lit(None).cast("boolean").alias("owned"))
-        .unionByName(shaped, allowMissingColumns=True)
+        spans.join(held, "value")
         .groupBy("row")
         .agg(
             *[F.count_if(F.col("kind") == k).alias(f"n_{kind}") for k, kind in enumerate(BASE_KINDS)],
-            F.collect_list(F.when(base, span)).alias("base"),
-            F.collect_list(F.when(base | F.col("owned"), span)).alias("spans"),
-            F.count_if("owned").alias("n_live"),
-            F.count_if(~F.col("owned")).alias("n_copied"),
-            F.collect_list("place").alias("held"),
+            F.collect_list(F.when(base, F.struct("start", "kind", "end"))).alias("base"),
+            F.collect_set(place).alias("held"),
         )
+        .withColumn("owned", F.filter("held", owned))
+        .withColumn("n_live", F.size("owned"))
+        .withColumn("n_copied", F.size("held") - F.size("owned"))
+        .withColumn("spans", F.concat("base", F.transform("owned", lambda v: F.struct(v["start"].alias("start"), F.lit(live).alias("kind"), v["end"].alias("end")))))
     )
     counts = [f"n_{kind}" for kind in BASE_KINDS]
     return found.select("row", "doc_id").join(per_row, "row", "left").select(
