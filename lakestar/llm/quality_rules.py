@@ -23,8 +23,8 @@ WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
 #: ASCII characters other than letters, digits and white space.
 MARKS = r"[!-/:-@\[-`{-~]"
-#: Texts of so many words should vary them; in longer ones repetition is natural.
-VARIETY_WORDS = (20, 2000)
+#: Texts of so many words should vary them.  Repetition grows with length, so longer texts are judged by stretches.
+VARIETY_WORDS, STRETCH = 20, 2000
 GOOD, BAD, ABSTAIN = 1, -1, 0
 
 
@@ -53,6 +53,12 @@ def _windows(words: Column) -> Column:
     return F.slice(whole, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
 
 
+def _distinct(words: Column) -> Column:
+    """Different words of each consecutive stretch, summed over the whole text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda n, i: n + F.size(F.array_distinct(F.slice(words, i, F.lit(STRETCH)))))
+
+
 def with_signals(docs: DataFrame) -> DataFrame:
     """``docs`` with a struct column ``signals``: counts of words, symbols, repeats and capitals."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -69,7 +75,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
             _repeat_words(_windows(words)).cast("long").alias("n_repeat_words"),
             F.regexp_count(rest, F.lit(MARKS)).cast("long").alias("n_marks"),
             F.regexp_count(rest, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
-            F.when(n.between(*VARIETY_WORDS), F.size(F.array_distinct(words))).cast("long").alias("n_distinct"),
+            F.when(n >= VARIETY_WORDS, _distinct(words)).cast("long").alias("n_distinct"),
         )
 
     return docs.withColumn("signals", let(words_of(text), lambda words: let(others, lambda rest: counted(words, rest))))
