@@ -17,6 +17,7 @@ from lakestar.llm import (
     line_dedup,
     mixing,
     near_duplicates,
+    page_templates,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -91,3 +92,8 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold benchmark items, and where."""
     return decontamination.find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")).drop("text_key")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_templates.main_texts(read_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
