@@ -10,6 +10,8 @@ The model is fitted on a bounded sample of labelled texts and scores every text
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,8 +31,14 @@ SHAPE = np.array([ord("A") if chr(b).isupper() and b < 128 else ord("0") if chr(
 _LENGTH, _ECHO, _GRAMS = 0, 48, 64
 
 
-def indicators(texts: pa.Array) -> list[np.ndarray]:
-    """For each text the slots of the n-grams it holds, each once, in order."""
+def indicators(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text the slots of the n-grams it holds, each once, in order; a megabyte or one text at a time."""
+    _, offsets = T.buffer_of(texts)
+    for first, last in T.pieces(offsets):
+        yield from _indicators(texts.slice(first, last - first))
+
+
+def _indicators(texts: pa.Array) -> list[np.ndarray]:
     data, offsets = T.buffer_of(texts)
     start, end, row = T.word_spans(data, offsets, T.NOT_SPACE)
     word = T.stretch_hash(T.prefix_sums(data), start, end)
@@ -116,7 +124,7 @@ def fit(rows: list[np.ndarray], good: np.ndarray, penalty: float = 1.0, epochs:
 
 def _features(batches):
     for batch in batches:
-        rows = pa.array(indicators(batch.column("text")), pa.list_(pa.int32()))
+        rows = pa.array(list(indicators(batch.column("text"))), pa.list_(pa.int32()))
         yield pa.record_batch([batch.column("label"), rows], names=["label", "slots"])
 
 
