@@ -277,6 +277,20 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.foreign_key_report(_pipe(spark, source_dir).tables())
 
 
+def incremental_star_refresh(
+    spark: SparkSession, source_dir: str, cutoffs: tuple[str, ...] = ("2015-01-01T00:00:00Z", "2020-01-01T00:00:00Z")
+) -> DataFrame:
+    """What each of several runs changed: one over everything before each cutoff, and one over all."""
+    from lakestar.plans.refresh import StarRefresh
+
+    p = _pipe(spark, source_dir)
+    refresh = StarRefresh(spark, p.wh.layer_path("star_refresh"))
+    for number, cutoff in enumerate([*cutoffs, None], 1):
+        known = lambda column: F.lit(True) if cutoff is None else F.col(column) < F.lit(cutoff).cast("timestamp")
+        refresh.run(number, p.landed().filter(known("last_modified")), p.corrections().filter(known("entered_at")))
+    return refresh.log()
+
+
 def dimension_upsert(spark: SparkSession, source_dir: str, cutoff: str = "2015-01-01T00:00:00Z") -> DataFrame:
     """Two dimension runs into a fresh warehouse: landings before ``cutoff``, then everything."""
     from lakestar.plans.upsert import dimension_runs

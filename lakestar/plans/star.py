@@ -9,6 +9,8 @@ uses a sort-merge join otherwise, so no dimension is assumed small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -289,6 +291,7 @@ def fact_match(
     summary: DataFrame,
     venue_city: Column | None = None,
     extra: DataFrame | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per clean match: dimension keys and five innings measures per side.
 
@@ -296,6 +299,7 @@ def fact_match(
     its short venue name and ``venue_city`` (its own city unless a fill is given).  ``extra``,
     when given, holds per-document ``referee_id`` and the fours / sixes / extra-ball measures
     keyed by ``stg_file_name``, ``stg_file_row_number``; otherwise those columns are NULL.
+    ``keep`` names columns of ``matches`` to return as well.
     """
     m = matches.select(
         "*",
@@ -342,11 +346,13 @@ def fact_match(
         "toss_decision",
         "match_result",
         "winner_team_id",
+        *keep,
     )
 
 
-def _delivery_measures(deliveries: DataFrame) -> DataFrame:
+def _delivery_measures(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     d = deliveries.select(
+        *keep,
         F.col("match_type_number").alias("match_id"),
         "team_name",
         "bowler",
@@ -362,14 +368,32 @@ def _delivery_measures(deliveries: DataFrame) -> DataFrame:
     return d
 
 
-def fact_delivery(deliveries: DataFrame, dim_team_df: DataFrame, dim_player_df: DataFrame) -> DataFrame:
-    """Every clean delivery row with team and player keys; players matched by name alone."""
-    d = _delivery_measures(deliveries)
+def _with_players(d: DataFrame, players: DataFrame, member: Column, **roles: Column) -> DataFrame:
+    """``d`` with the player id of each role; a role that fits several players repeats the row.
+
+    ``member`` is what identifies a player in ``players``, the roles say what it is on a delivery.  The few
+    players of a match are looked up once for all roles and brought to its deliveries together, so
+    these move at most once, by match, and a name in very many matches meets one row of each.
+    """
+    named = d.select("match_id", F.explode(F.array_distinct(F.array(*roles.values()))).alias("_member")).distinct()
+    ids = players.groupBy(member.alias("_member")).agg(F.collect_list("player_id").alias("_ids"))
+    found = named.join(ids, "_member").groupBy("match_id").agg(F.map_from_entries(F.collect_list(F.struct("_member", "_ids"))).alias("_players"))
+    found = found.withColumnRenamed("match_id", "_match")
+    out = d.join(found, d["match_id"].eqNullSafe(found["_match"]))
+    for role, value in roles.items():
+        out = out.select("*", F.explode(F.try_element_at("_players", value)).alias(f"{role}_id"))
+    return out
+
+
+def fact_delivery(deliveries: DataFrame, dim_team_df: DataFrame, dim_player_df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every clean delivery row with team and player keys; players matched by name alone.
+
+    ``keep`` names columns of ``deliveries`` to return as well.
+    """
+    d = _delivery_measures(deliveries, keep)
     d = d.join(_team_id(dim_team_df, "team_name", "team_id"), "team_name", "inner")
-    for role in ("bowler", "batter", "non_striker"):
-        ids = dim_player_df.select(F.col("player_name").alias(role), F.col("player_id").alias(f"{role}_id"))
-        d = d.join(ids, role, "inner")
-    return d.select(*FACT_DELIVERY_COLUMNS)
+    roles = {role: F.struct(F.col(role).alias("name")) for role in ("bowler", "batter", "non_striker")}
+    return _with_players(d, dim_player_df, F.struct(F.col("player_name").alias("name")), **roles).select(*FACT_DELIVERY_COLUMNS, *keep)
 
 
 def fact_delivery_by_team(
@@ -386,9 +410,6 @@ def fact_delivery_by_team(
     d = d.withColumn("_opponent", opponent)
     d = d.join(_team_id(dim_team_df, "team_name", "team_id"), "team_name", "inner")
     d = d.join(_team_id(dim_team_df, "_opponent", "_opponent_id"), "_opponent", "inner")
-    for role, team_col in (("bowler", "_opponent_id"), ("batter", "team_id"), ("non_striker", "team_id")):
-        ids = dim_player_df.select(
-            F.col("team_id").alias(team_col), F.col("player_name").alias(role), F.col("player_id").alias(f"{role}_id")
-        )
-        d = d.join(ids, [team_col, role], "inner")
-    return d.select(*FACT_DELIVERY_COLUMNS)
+    player = lambda team, name: F.struct(F.col(team).alias("team"), F.col(name).alias("name"))
+    roles = {"bowler": player("_opponent_id", "bowler"), "batter": player("team_id", "batter"), "non_striker": player("team_id", "non_striker")}
+    return _with_players(d, dim_player_df, player("team_id", "player_name"), **roles).select(*FACT_DELIVERY_COLUMNS)
