@@ -439,3 +439,20 @@ def ground_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def chase_win_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often chasing sides won from each state of the chase."""
     return stats.chase_win_rates(_matches(spark, source_dir), _balls(spark, source_dir))
+
+
+def event_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points table of every competition with limited overs."""
+    return stats.event_standings(_matches(spark, source_dir), _balls(spark, source_dir))
+
+
+def bowling_partnership_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who took the wicket that ended each batting partnership."""
+    return stats.bowling_partnership_breaks(_balls(spark, source_dir))
+
+
+def team_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings of teams by whom they beat."""
+    from lakestar.plans import ratings
+
+    return ratings.team_ratings(_matches(spark, source_dir))

@@ -9,7 +9,7 @@ map-side ``WindowGroupLimit``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.functions import variant as V
@@ -381,20 +381,15 @@ def fielding_credits(balls: DataFrame) -> DataFrame:
     return credits.groupBy("fielder", "kind").agg(F.count(F.lit(1)).alias("dismissals"))
 
 
+def _partnership() -> Column:
+    """Number of a delivery's partnership: one more than the wickets that fell before it in the innings."""
+    before = Window.partitionBy(*DOC_ID, "innings_index").orderBy("over_index", "ball_index").rowsBetween(Window.unboundedPreceding, -1)
+    return (F.coalesce(F.sum(wicket_count()).over(before), F.lit(0)) + 1).cast("bigint").alias("partnership")
+
+
 def batting_partnerships(balls: DataFrame) -> DataFrame:
     """Runs and balls of every partnership, each innings split at its fallen wickets."""
-    b = delivered(balls)
-    order = Window.partitionBy(*DOC_ID, "innings_index").orderBy("over_index", "ball_index").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    numbered = b.select(
-        *DOC_ID,
-        "innings_index",
-        "runs_total",
-        "batter",
-        "non_striker",
-        (F.coalesce(F.sum(wicket_count()).over(order), F.lit(0)) + 1).cast("bigint").alias("partnership"),
-    )
+    numbered = delivered(balls).select(*DOC_ID, "innings_index", "runs_total", "batter", "non_striker", _partnership())
     return numbered.groupBy(*DOC_ID, "innings_index", "partnership").agg(
         F.sum("runs_total").cast("bigint").alias("runs"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -404,6 +399,22 @@ def batting_partnerships(balls: DataFrame) -> DataFrame:
     )
 
 
+def bowling_partnership_breaks(balls: DataFrame) -> DataFrame:
+    """Who took the wicket that ended each partnership, and how many deliveries it had lasted.
+
+    ``bowler`` is NULL where no bowler took it, as in a run out; unbroken partnerships give no row.
+    """
+    taken = wicket_count(not_kind(*NOT_BOWLER_WICKETS)) > 0
+    last = F.struct(F.when(taken, F.col("bowler")).alias("bowler"), (wicket_count() > 0).alias("out"))
+    ended = (
+        delivered(balls)
+        .select(*DOC_ID, "innings_index", _partnership(), F.struct("over_index", "ball_index").alias("_at"), last.alias("_last"))
+        .groupBy(*DOC_ID, "innings_index", "partnership")
+        .agg(F.max_by("_last", "_at").alias("_last"), F.count("*").alias("balls"))
+    )
+    return ended.filter("_last.out").select(*DOC_ID, "innings_index", "partnership", "_last.bowler", "balls")
+
+
 def batting_scorecard(balls: DataFrame) -> DataFrame:
     """Each batter's runs, balls, boundaries and mode of dismissal in every innings."""
     b = delivered(balls)
@@ -696,3 +707,45 @@ def chase_win_rates(matches: DataFrame, balls: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("chases"), F.count_if(F.col("winner") == F.col("_chasing")).alias("wins"))
         .withColumn("win_rate", F.col("wins") / F.col("chases"))
     )
+
+
+def event_standings(matches: DataFrame, balls: DataFrame) -> DataFrame:
+    """Points table of every competition with limited overs: results, points and net run rate per team.
+
+    Two points for a win, one for a tie or no result.  The net run rate is runs scored an over less runs
+    conceded an over, over all games with a result; a side that was bowled out counts as having had all its overs.
+    """
+    games = matches.filter(F.col("event_name").isNotNull() & F.col("overs").isNotNull() & (F.col("first_team") != F.col("second_team")))
+    legal = F.count_if(~has_extra("wides") & ~has_extra("noballs"))
+    innings = (
+        delivered(balls)
+        .groupBy(*DOC_ID, "innings_index")
+        .agg(
+            F.first("team").alias("_team"),
+            F.coalesce(F.sum("runs_total"), F.lit(0)).alias("_runs"),
+            F.when(F.sum(wicket_count()) >= 10, F.first("overs")).otherwise(F.try_divide(legal, F.first("balls_per_over"))).alias("_overs"),
+        )
+    )
+    sides = innings.groupBy(*DOC_ID, "_team").agg(F.sum("_runs").alias("_runs"), F.sum("_overs").alias("_overs"))
+    scored = sides.groupBy(*DOC_ID).agg(F.map_from_entries(F.collect_list(F.when(F.col("_team").isNotNull(), F.struct("_team", F.struct("_runs", "_overs"))))).alias("_sides"))
+    played = games.join(scored, DOC_ID, "left")
+
+    def side(team: str, other: str) -> Column:
+        had = lambda name, part: F.coalesce(F.try_element_at("_sides", F.col(name))[part], F.lit(0))
+        return F.struct(F.col(team).alias("team"), F.col(other).alias("other"), *[had(name, p).alias(a) for name, p, a in (
+            (team, "_runs", "r"), (team, "_overs", "o"), (other, "_runs", "r_other"), (other, "_overs", "o_other"))])
+
+    event = ["event_name", "season", "match_type", "gender"]
+    rows = played.select(*event, "match_result", "winner", F.inline(F.array(side("first_team", "second_team"), side("second_team", "first_team"))))
+    won, lost = ((F.col("match_result") == DECLARED) & (F.col("winner") == F.col(c)) for c in ("team", "other"))
+    counted = lambda c: F.coalesce(F.sum(F.when(~F.col("match_result").eqNullSafe("No result"), F.col(c))), F.lit(0))
+    rate = F.try_divide(counted("r"), counted("o")) - F.try_divide(counted("r_other"), counted("o_other"))
+    table = rows.groupBy(*event, "team").agg(
+        F.count("*").alias("played"),
+        F.count_if(won).alias("won"),
+        F.count_if(lost).alias("lost"),
+        F.count_if(F.col("match_result") == "Tie").alias("tied"),
+        F.count_if(F.col("match_result") == "No result").alias("no_result"),
+        F.round(rate.cast("double"), 9).alias("net_run_rate"),
+    )
+    return table.select(*event, "team", "played", "won", "lost", "tied", "no_result", (2 * F.col("won") + F.col("tied") + F.col("no_result")).alias("points"), "net_run_rate")

@@ -654,3 +654,68 @@ def chase_win_rates(repaired):
                 state[0] += 1
                 state[1] += m["winner"] == second.get("team")
     return {k: (n, won, won / n) for k, (n, won) in out.items()}
+
+
+def bowling_partnership_breaks(repaired):
+    out, not_credited = {}, {"run out", "retired hurt", "retired out", "obstructing the field"}
+    for r in repaired:
+        for i, inn in enumerate(r["innings"]):
+            number = 1
+            lasted = 0
+            for d in _innings_balls(inn):
+                lasted += 1
+                if d.get("wickets"):
+                    taken = any(w.get("kind") not in not_credited for w in d["wickets"])
+                    out[(r["stg_file_name"], r["stg_file_row_number"], i, number)] = (d.get("bowler") if taken else None, lasted)
+                    number += len(d["wickets"])
+                    lasted = 0
+    return out
+
+
+def event_standings(repaired):
+    games = defaultdict(list)
+    for r, m in zip(repaired, clean_matches(repaired)):
+        teams = m["first_team"], m["second_team"]
+        if m["event_name"] is None or r["info"].get("overs") is None or None in teams or teams[0] == teams[1]:
+            continue
+        runs, overs = defaultdict(int), defaultdict(float)
+        for inn in r["innings"]:
+            ds = _innings_balls(inn)
+            legal = sum(not {"wides", "noballs"} & set(d.get("extras") or {}) for d in ds)
+            all_out = sum(len(d.get("wickets") or []) for d in ds) >= 10
+            runs[inn.get("team")] += _total(ds)
+            overs[inn.get("team")] += r["info"]["overs"] if all_out else legal / (r["info"].get("balls_per_over") or 6)
+        for team, other in (teams, teams[::-1]):
+            key = (m["event_name"], m["season"], m["match_type"], m["gender"], team)
+            games[key].append((m["match_result"], m["winner"] == team, m["winner"] == other, runs[team], overs[team], runs[other], overs[other]))
+    out = {}
+    for key, rows in games.items():
+        won, lost = (sum(g[0] == "Result declared" and g[i] for g in rows) for i in (1, 2))
+        tied, none = (sum(g[0] == result for g in rows) for result in ("Tie", "No result"))
+        scored, faced, conceded, bowled = (sum(g[i] for g in rows if g[0] != "No result") for i in (3, 4, 5, 6))
+        rate = scored / faced - conceded / bowled if faced and bowled else None
+        out[key] = (len(rows), won, lost, tied, none, 2 * won + tied + none, rate)
+    return out
+
+
+def team_ratings(matches):
+    """The ratings as the solution of a system of linear equations."""
+    import numpy as np
+
+    games = defaultdict(list)
+    for m in matches:
+        teams = (m["first_team"], m["second_team"])
+        if m["match_result"] == "Result declared" and None not in teams and teams[0] != teams[1] and m["winner"] in teams:
+            games[(m["match_type"], m["gender"])].append((m["winner"], teams[teams[0] == m["winner"]]))
+    out = {}
+    for kind, pairs in games.items():
+        teams = sorted({t for p in pairs for t in p})
+        n = len(teams)
+        a = np.zeros((n, n))
+        for winner, loser in pairs:
+            a[teams.index(winner), teams.index(loser)] += 1
+        wins, losses = a.sum(1), a.sum(0)
+        a[:, losses == 0] = 1
+        rating = np.linalg.solve(np.eye(n) - 0.85 * a / a.sum(0), np.full(n, 0.15 / n))
+        out |= {(*kind, t): (int(w), int(lost), r) for t, w, lost, r in zip(teams, wins, losses, rating)}
+    return out

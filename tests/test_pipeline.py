@@ -207,3 +207,23 @@ def test_matchups_records_and_chases(spark, case):
     assert len(records) == len(set(records)) and set(records) == model.ground_records(repaired)
     chases = {tuple(r[:4]): tuple(r[4:]) for r in jobs.chase_win_rates(spark, src).collect()}
     assert chases == model.chase_win_rates(repaired)
+
+
+def test_partnership_breaks_and_standings(spark, case):
+    src, _, repaired = case
+    breaks = {tuple(r[:4]): tuple(r[4:]) for r in jobs.bowling_partnership_breaks(spark, src).collect()}
+    assert breaks == model.bowling_partnership_breaks(repaired)
+    standings, want = {tuple(r[:5]): tuple(r[5:]) for r in jobs.event_standings(spark, src).collect()}, model.event_standings(repaired)
+    assert {k: v[:6] for k, v in standings.items()} == {k: v[:6] for k, v in want.items()}
+    assert {k: v[6] for k, v in standings.items()} == pytest.approx({k: v[6] for k, v in want.items()}, abs=1e-8)
+
+
+def test_team_ratings_solve_their_equations(spark, case):
+    src, _, repaired = case
+    got, want = {tuple(r[:3]): tuple(r[3:]) for r in jobs.team_ratings(spark, src).collect()}, model.team_ratings(model.clean_matches(repaired))
+    assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in want.items()}
+    assert {k: v[2] for k, v in got.items()} == pytest.approx({k: v[2] for k, v in want.items()}, rel=1e-4)
+    totals = Counter()
+    for (*kind, _), (_, _, rating) in got.items():
+        totals[tuple(kind)] += rating
+    assert all(abs(t - 1) < 1e-9 for t in totals.values())
