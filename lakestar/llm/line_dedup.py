@@ -27,6 +27,8 @@ from lakestar.llm.near_links import near_groups
 SHINGLES = [(30, 3), (60, 4), (150, 6), (1 << 31, 8)]
 #: Pairs of orders in which lines are compared by their first shingles.
 PAIRS = 60
+#: How many of them are shuffled at a time.
+TURN = 10
 #: An odd multiplier for each order.
 ORDERS = (T.mixed(np.arange(1, 2 * PAIRS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 #: Characters of the runs that are counted before an edit distance is taken, and counters for them.
@@ -94,13 +96,16 @@ def _runs(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return T.stretch_hash(T.prefix_sums(data), start[whole], end[whole]), row[whole]
 
 
-def _first_shingles(similarity: float):
-    """For every line, a bucket for each pair of orders: lines with the same first shingles share it.
+def _first_shingles(similarity: float, first_pair: int, last_pair: int):
+    """For every line, a bucket for each of some pairs of orders: lines with the same first shingles share it.
 
     Lines are compared with those of the same range of lengths; a range reaches down to the shortest
     line that can be like one in it.
     """
 
+    pairs = np.arange(first_pair, last_pair, dtype=np.uint64)[:, None]
+    orders = ORDERS[2 * first_pair : 2 * last_pair]
+
     def buckets(batches):
         for batch in batches:
             texts, length = batch.column("text"), pc.utf8_length(batch.column("text")).to_numpy(zero_copy_only=False)
@@ -115,11 +120,11 @@ def _first_shingles(similarity: float):
                         continue
                     first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
                     shingle = (shingle >> np.uint64(32)).astype(np.uint32)
-                    least = np.stack([np.minimum.reduceat(shingle * order, first) for order in ORDERS]).astype(np.uint64)
-                    pair = np.arange(PAIRS, dtype=np.uint64)[:, None] * np.uint64(len(SHINGLES)) + np.uint64(k)
+                    least = np.stack([np.minimum.reduceat(shingle * order, first) for order in orders]).astype(np.uint64)
+                    pair = pairs * np.uint64(len(SHINGLES)) + np.uint64(k)
                     bucket = T.mixed(T.mixed(least[::2] << np.uint64(32) | least[1::2]) + pair)
                     ids = batch.column("id").take(pa.array(chosen[a + row[first]])).to_numpy()
-                    yield pa.record_batch([bucket.reshape(-1).view(np.int64), np.tile(ids, PAIRS)], names=["bucket", "id"])
+                    yield pa.record_batch([bucket.reshape(-1).view(np.int64), np.tile(ids, len(pairs))], names=["bucket", "id"])
 
     return buckets
 
@@ -171,7 +176,7 @@ def repeated_lines(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(doc_id, text_key, repeats): the places of all lines that an earlier like line makes superfluous."""
     lines = stored(line_table(texts), "lines")
     items = stored(texts.mapInArrow(_texts, "id long, text string").groupBy("id").agg(F.min("text").alias("text")), "different")
-    buckets = items.mapInArrow(_first_shingles(similarity), "bucket long, id long")
+    buckets = [items.mapInArrow(_first_shingles(similarity, p, min(PAIRS, p + TURN)), "bucket long, id long") for p in range(0, PAIRS, TURN)]
 
     def alike(pairs: DataFrame) -> DataFrame:
         longest = F.greatest(F.length("text_a"), F.length("text_b"))
@@ -189,6 +194,27 @@ def repeated_lines(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
     return grouped.join(first, "group").filter("place > first").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("repeats"))
 
 
+def _cleaned(docs: DataFrame, similarity: float) -> DataFrame:
+    """(row, text, lines, removed): each row of ``docs`` as a struct, its new text, and its lines before and taken out."""
+    gone = repeated_lines(identified(docs), similarity).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "repeats")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64(text).alias("_text"))
+    joined = rows.join(gone.hint("shuffle_hash"), F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_key")), "left")
+    lines = joined.withColumn("_split", F.split("row.text", "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), F.col("repeats"))
+    rest = F.array_join(F.transform(places, lambda i: F.get(F.col("_split"), i)), "\n")
+    return lines.select(
+        "row",
+        F.when(F.col("repeats").isNull(), F.col("row.text")).otherwise(rest).alias("text"),
+        F.when(F.col("_split").isNull(), 0).otherwise(F.size("_split")).alias("lines"),
+        F.when(F.col("repeats").isNull(), 0).otherwise(F.size("repeats")).alias("removed"),
+    )
+
+
+def _columns(docs: DataFrame) -> list:
+    return [F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+
+
 def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The columns of ``docs`` with repeated lines taken out of ``text``, and two more at the end.
 
@@ -199,23 +225,12 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     differ are found by chance: nearly always if one word differs, less surely the more of a line's
     characters are changed here and there.
     Lines without words always stay, a NULL text stays NULL, and repeated rows count as one document.
+    An empty table gives an empty one, and very long texts are handled whole.
     """
-    gone = repeated_lines(identified(docs), similarity).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "repeats")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64(text).alias("_text"))
-    joined = rows.join(gone.hint("shuffle_hash"), F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_key")), "left")
-    lines = joined.withColumn("_split", F.split("_row.text", "\n"))
-    places = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), F.col("repeats"))
-    rest = F.array_join(F.transform(places, lambda i: F.get(F.col("_split"), i)), "\n")
-    new = F.when(F.col("repeats").isNull(), F.col("_row.text")).otherwise(rest)
-    return lines.select(
-        *[new.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in docs.columns],
-        F.coalesce(F.size("_split"), F.lit(0)).alias("_lines"),
-        F.when(F.col("repeats").isNull(), 0).otherwise(F.size("repeats")).alias("_removed"),
-    )
+    return _cleaned(docs, similarity).select(*_columns(docs), F.col("lines").alias("_lines"), F.col("removed").alias("_removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """As :func:`remove_repeated_lines` with the columns of ``docs`` only; texts left without a word go."""
-    cleaned = remove_repeated_lines(docs, similarity)
-    return cleaned.filter((F.col("_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    kept = _cleaned(docs, similarity).filter((F.col("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*_columns(docs))

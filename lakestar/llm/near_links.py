@@ -14,10 +14,11 @@ alike never becomes a table of pairs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.common import stored
@@ -114,23 +115,35 @@ def _in_blocks(mixed: DataFrame, texts: DataFrame, connect: Callable[[pa.Array,
     return stored(pairs_of_blocks.applyInArrow(compared, "a long, b long").distinct(), "links")
 
 
+def _shared(buckets: DataFrame) -> DataFrame:
+    """(bucket, id, least) of buckets with several items, in one shuffle; ``least`` is a bucket's smallest item."""
+    bucket = Window.partitionBy("bucket")
+    ends = buckets.select("bucket", "id", F.min("id").over(bucket).alias("least"), F.max("id").over(bucket).alias("most"))
+    return ends.filter("least < most").drop("most")
+
+
 def near_groups(
-    buckets: DataFrame,
+    buckets: DataFrame | list[DataFrame],
     items: DataFrame,
     alike: Callable[[DataFrame], DataFrame],
     connect: Callable[[pa.Array, np.ndarray], list[tuple[int, int]]] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Groups of items and the links that were found between them.
 
-    ``buckets`` has (bucket, id), each once, and ``items`` (id, text).  ``alike`` takes candidate
+    ``buckets`` has (bucket, id), each once, and ``items`` (id, text).  Where there are very many buckets they can
+    come as several tables, none of which shares a bucket with another; each is shuffled by itself
+    and only rows whose bucket holds another item are kept.  ``alike`` takes candidate
     pairs (a, b, text_a, text_b) with a > b and returns the (a, b) that are near duplicates.
     ``connect`` takes texts and the number of each one's group, and returns places of near duplicates
     that connect all groups that can be; without it, remaining pairs go to ``alike`` one by one.
     Returns (id, group) for items that have a link, the group being its smallest id, and the
     links (a, b) themselves.
     """
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    held = stored(buckets.join(shared.select("bucket", "least"), "bucket"), "buckets")
+    if isinstance(buckets, list):
+        held = reduce(DataFrame.unionAll, [stored(_shared(part), "buckets") for part in buckets])
+    else:
+        shared = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+        held = stored(buckets.join(shared.select("bucket", "least"), "bucket"), "buckets")
     texts = stored(items.join(held.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]).withColumn("bytes", F.octet_length("text")), "items")
 
     def verified(pairs: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def test_keeps_first_of_like_lines(documents, prose):
     assert got[2].text == "" and got[2]._removed == 3
     assert [got[i].text for i in (3, 4, 5, 6)] == texts[3:7]
     assert got[7].text == ""
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs.withColumnsRenamed({"size": "_removed", "words": "_lines"})).withColumnsRenamed({"_removed": "size", "_lines": "words"})
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 0, 1, 3, 4, 5, 6]
     assert remove_repeated_lines(documents([])).count() == 0
