@@ -146,11 +146,20 @@ def near_groups(
         held = stored(buckets.join(shared.select("bucket", "least"), "bucket"), "buckets")
     texts = stored(items.join(held.select("id").distinct().hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]).withColumn("bytes", F.octet_length("text")), "items")
 
+    turns = len(buckets) if isinstance(buckets, list) else 1
+
     def verified(pairs: DataFrame) -> DataFrame:
-        full = pairs.join(texts.drop("bytes").toDF("a", "text_a"), "a").join(texts.drop("bytes").toDF("b", "text_b"), "b")
-        return stored(alike(full.select("a", "b", "text_a", "text_b")), "links")
+        found = []
+        for turn in range(turns):  # texts are much larger than pairs, so they meet in as many turns as buckets did
+            mine = lambda column: F.pmod(F.xxhash64(column), F.lit(turns)) == turn
+            a, b = texts.drop("bytes").toDF("a", "text_a"), texts.drop("bytes").toDF("b", "text_b")
+            full = pairs.filter(mine("b")).join(b.filter(mine("b")), "b").join(a, "a") if turns > 1 else pairs.join(a, "a").join(b, "b")
+            found.append(stored(alike(full.select("a", "b", "text_a", "text_b")), "links"))
+        return reduce(DataFrame.unionAll, found)
 
     tested = held.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    if turns > 1:
+        tested = stored(tested, "pairs")
     links = verified(tested)
     pivots = 0 if connect else PIVOTS  # blocks leave nothing for more pivots to save
     for turn in range(pivots + 1):
