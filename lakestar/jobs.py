@@ -256,12 +256,8 @@ def star_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every offending value of both facts, computed without enforcing the rules."""
-    from lakestar.plans import star
-
     p = CricketPipeline(spark, source_dir, enforce=False)
-    fm = star.fact_match(p.clean_matches(), p.dim_team(), p.dim_date(), p.dim_match_type(), p.dim_venue(), p.innings_summary())
-    fd = star.fact_delivery(p.clean_deliveries(), p.dim_team(), p.dim_player())
-    return quality.conform_fact_schema(fm, fd)
+    return quality.conform_fact_schema(p.fact_match(), p.fact_delivery())
 
 
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,11 +266,13 @@ def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.primary_key_report(_pipe(spark, source_dir).tables())
+    """Declared key values that are repeated or absent, taken before any rule is enforced."""
+    return quality.primary_key_report(CricketPipeline(spark, source_dir, enforce=False).tables())
 
 
 def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.foreign_key_report(_pipe(spark, source_dir).tables())
+    """Child keys without a parent, taken before any rule is enforced."""
+    return quality.foreign_key_report(CricketPipeline(spark, source_dir, enforce=False).tables())
 
 
 def incremental_star_refresh(

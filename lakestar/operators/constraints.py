@@ -34,29 +34,35 @@ def require_not_null(df: DataFrame, columns: list[str], table: str) -> DataFrame
     return df.withColumns(guarded)
 
 
-def key_text(cols: list[str]) -> Column:
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols]
-    return parts[0] if len(parts) == 1 else F.concat_ws(" | ", *parts)
+def _key_values(df: DataFrame, name: str, column: str) -> DataFrame:
+    """(name, value): the values of ``column`` as text."""
+    return df.select(F.lit(name).alias("name"), F.col(column).cast("string").alias("value"))
 
 
-def primary_key_violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:
-    """Key values held by more than one row, or NULL, with the number of rows holding them."""
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
-    bad = counted.filter((F.col("rows") > 1) | any_null)
-    return bad.select(F.lit(table).alias("table_name"), key_text(key).alias("key_value"), F.col("rows").cast("bigint"))
+def primary_key_violations(keys: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """(table_name, key_value, rows) for key values held by more than one row, or NULL.
 
+    ``keys`` gives each table and its key column.  Values of all tables are counted together, once
+    where they are read and once after a single shuffle.
+    """
+    values = reduce(DataFrame.unionAll, [_key_values(df, name, column) for name, (df, column) in keys.items()])
+    counted = values.groupBy("name", "value").agg(F.count("*").alias("rows"))
+    bad = counted.filter((F.col("rows") > 1) | F.col("value").isNull())
+    return bad.select(F.col("name").alias("table_name"), F.coalesce("value", F.lit("NULL")).alias("key_value"), "rows")
 
-def foreign_key_orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
-    """Non-null child values with no equal parent key, and how many child rows hold each."""
-    values = child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    keys = parent.select(F.col(parent_key).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    orphans = values.join(keys, "_v", "left_anti")
-    return orphans.select(
-        F.lit(name).alias("constraint_name"), F.col("_v").cast("string").alias("value"), F.col("rows").cast("bigint")
-    )
+
+def foreign_key_orphans(keys: dict[str, tuple[DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """(constraint_name, value, rows): non-null child values with no equal parent key.
+
+    ``keys`` gives each constraint's child, its column, the parent and its key.  A value's child rows and
+    its parent meet in one aggregation, so no table is joined.
+    """
+    sides = []
+    for name, (child, column, parent, key) in keys.items():
+        sides += [_key_values(child, name, column).withColumn("n", F.lit(1)), _key_values(parent, name, key).withColumn("n", F.lit(None).cast("int"))]
+    values = reduce(DataFrame.unionAll, sides).filter(F.col("value").isNotNull())
+    met = values.groupBy(F.col("name").alias("constraint_name"), "value").agg(F.count("n").alias("rows"), F.count("*").alias("all"))
+    return met.filter(F.col("rows") == F.col("all")).select("constraint_name", "value", "rows")
 
 
 def width_violations(

@@ -41,9 +41,9 @@ class CricketPipeline:
         """``landed_before`` (an ISO timestamp with its zone, e.g. ``2015-01-01T00:00:00Z``) restricts
         the landing table to earlier versions.
 
-        With ``enforce=False`` the declared not-null and width rules are not applied on write,
-        so the tables can be inspected *before* publishing; such tables are kept apart from the
-        published ones.
+        With ``enforce=False`` the declared not-null and width rules are not applied, so that tables can be
+        inspected *before* publishing.  Layers without rules are shared, and so are tables that have
+        been published, as these keep their rules; only what is left is built apart from them.
         """
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
@@ -51,8 +51,6 @@ class CricketPipeline:
         self.enforce = enforce
         inputs = [self.path(LANDED_TABLE), self.path(LANDED_FOLDER), self.path(CORRECTIONS_TABLE)]
         tag = f"landed_before={landed_before}" if landed_before else ""
-        if not enforce:
-            tag += "|unchecked"
         self.wh = Warehouse(spark, self.source_dir, warehouse_root, inputs, tag)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "64"))
         self._memo: dict[str, DataFrame] = {}
@@ -80,11 +78,14 @@ class CricketPipeline:
 
     # -------------------------------------------------------------- layer helper
 
-    def _layer(self, name: str, build, not_null: list[str] | None = None, rules=None) -> DataFrame:
-        if name in self._memo:
+    def _layer(self, name: str, build, not_null: list[str] | None = None, rules=None, again: bool = False) -> DataFrame:
+        """The stored layer; it is built if it isn't published yet, or anyway with ``again``."""
+        if name in self._memo and not again:
             return self._memo[name]
         path = self.wh.layer_path(name)
-        if not self.wh_published(path):
+        if not self.enforce and (not_null or rules) and not self.wh_published(path):
+            path = self.wh.layer_path(f"unchecked/{name}")
+        if again or not self.wh_published(path):
             df = build()
             if not_null and self.enforce:
                 df = require_not_null(df, not_null, name)
@@ -154,8 +155,10 @@ class CricketPipeline:
         """Merge new members into the stored dimension; existing ids never change."""
         if name in self._memo:
             return self._memo[name]
-        path = self.wh.dimension_path(name if self.enforce else f"unchecked/{name}")
+        path = self.wh.dimension_path(name)
         existing = self.wh.read(path) if self.wh_published(path) else None
+        if not self.enforce:
+            return self._layer(f"unchecked/{name}", lambda: build(existing))
         complete = build(existing)
         checked = self.enforce and name in quality.NOT_NULL
         if existing is None:
@@ -199,9 +202,10 @@ class CricketPipeline:
     # -------------------------------------------------------------- facts
 
     def innings_summary(self) -> DataFrame:
-        return self._layer("innings_summary", lambda: star.innings_summary(self.clean_deliveries()))
+        # What holds for the deliveries holds for their totals.
+        return self._layer("innings_summary", lambda: star.innings_summary(self.clean_deliveries()), ["match_type_number"])
 
-    def fact_match(self) -> DataFrame:
+    def fact_match(self, again: bool = False) -> DataFrame:
         def build():
             return star.fact_match(
                 self.clean_matches(),
@@ -212,13 +216,14 @@ class CricketPipeline:
                 self.innings_summary(),
             )
 
-        return self._layer("fact_match", build, rules=quality.fact_match_rules())
+        return self._layer("fact_match", build, rules=quality.fact_match_rules(), again=again)
 
-    def fact_delivery(self) -> DataFrame:
+    def fact_delivery(self, again: bool = False) -> DataFrame:
         return self._layer(
             "fact_delivery",
             lambda: star.fact_delivery(self.clean_deliveries(), self.dim_team(), self.dim_player()),
             rules=quality.fact_delivery_rules(),
+            again=again,
         )
 
     def fact_match_complete(self) -> DataFrame:
@@ -280,13 +285,16 @@ class CricketPipeline:
 
     # -------------------------------------------------------------- whole refresh
 
+    def key_report(self) -> DataFrame:
+        """Match numbers that are repeated, absent or without a match in the clean tables; it never stops a run."""
+        tables = {"clean_matches": self.clean_matches(), "clean_players": self.clean_players(), "clean_deliveries": self.clean_deliveries()}
+        return self._layer("key_report", lambda: quality.key_report(tables))
+
     def refresh(self) -> DataFrame:
-        """Build every layer in order and return the match fact."""
+        """Build every layer in order, report on its keys, write both facts anew and return the match fact."""
         self.raw()
         self.repaired()
-        self.clean_matches()
-        self.clean_players()
-        self.clean_deliveries()
+        self.key_report()
         self.match_officials()
         self.dim_team()
         self.dim_player()
@@ -294,8 +302,8 @@ class CricketPipeline:
         self.dim_match_type()
         self.dim_venue()
         self.innings_summary()
-        fm = self.fact_match()
-        self.fact_delivery()
+        fm = self.fact_match(again=True)
+        self.fact_delivery(again=True)
         return fm
 
     def tables(self) -> dict[str, DataFrame]:

@@ -108,17 +108,20 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def primary_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [primary_key_violations(tables[name], name, [key]) for name, key in PRIMARY_KEYS.items() if name in tables]
-    return reduce(DataFrame.unionByName, parts)
+    """Declared key values held by several rows, or NULL, of all ``tables`` in one aggregation."""
+    return primary_key_violations({name: (tables[name], key) for name, key in PRIMARY_KEYS.items() if name in tables})
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [
-        foreign_key_orphans(tables[child], col, tables[parent], key, f"{child}.{col}")
-        for child, col, parent, key in FOREIGN_KEYS
-        if child in tables and parent in tables
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Child values without a parent for all declared keys between ``tables``, in one aggregation."""
+    keys = [k for k in FOREIGN_KEYS if k[0] in tables and k[2] in tables]
+    return foreign_key_orphans({f"{child}.{col}": (tables[child], col, tables[parent], key) for child, col, parent, key in keys})
+
+
+def key_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """(name, value, rows) of both reports; ``name`` is the table or the constraint."""
+    repeated = primary_key_report(tables).toDF("name", "value", "rows")
+    return repeated.unionAll(foreign_key_report(tables))
 
 
 def layer_reconciliation(raw: DataFrame, matches: DataFrame, players: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -230,8 +230,7 @@ class StarRefresh:
     def _report_keys(self, number: int, runs: list[int]) -> None:
         """Match numbers that are repeated, absent or without a match, as the tables will hold them."""
         tables = {name: self.table(name, runs) for name in ("clean_matches", "clean_players", "clean_deliveries", "fact_match")}
-        keys = quality.primary_key_report(tables).select(F.col("table_name").alias("name"), F.col("key_value").alias("value"), "rows")
-        self._write("key_report", number, keys.unionAll(quality.foreign_key_report(tables)))
+        self._write("key_report", number, quality.key_report(tables))
 
     def _changes(self, new: dict[str, DataFrame], old: dict[str, DataFrame], before: list[int]) -> DataFrame:
         """Rows that each logged table has gained and lost, equal rows being counted, and has now."""

@@ -12,8 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from lakestar import jobs
+from lakestar.operators import constraints
 from lakestar.pipeline import CricketPipeline
+from lakestar.plans import star
 
 UTC = dt.timezone.utc
 
@@ -309,3 +313,36 @@ def test_results_do_not_depend_on_ansi_mode(spark, golden_only):
         assert all(r[-1] >= 0 for r in outs[1])
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_key_reports_run_where_publishing_fails(spark, scratch_dir):
+    doc, twin = golden(811), golden(811)
+    doc["info"]["toss"] = {"decision": "bat"}
+    twin["info"]["toss"]["winner"] = "Nobody"  # names no team that plays
+    src = write_source(scratch_dir, [("k/a.json", ts(1), json.dumps(doc)), ("k/b.json", ts(1), json.dumps(twin))])
+    repeated = {(r.table_name, r.key_value): r.rows for r in jobs.primary_key_violations(spark, src).collect()}
+    balls = jobs.clean_deliveries(spark, src).count()
+    assert repeated == {("clean_matches", "811"): 2, ("fact_match", "811"): 2, ("fact_delivery", "811"): balls}
+    assert jobs.foreign_key_orphans(spark, src).count() == 0
+    with pytest.raises(Exception, match="toss_winner_team_id"):
+        jobs.star_schema_refresh(spark, src)
+    report = CricketPipeline(spark, src).key_report().collect()  # was written before the facts failed
+    assert [tuple(r) for r in report] == [("clean_matches", "811", 2)]
+
+
+def test_orphans_and_absent_keys(spark):
+    child = spark.createDataFrame([(1,), (1,), (2,), (None,), (3,)], "k long")
+    parent = spark.createDataFrame([(2,), (2,), (None,), (4,)], "p long")
+    orphans = constraints.foreign_key_orphans({"child.k": (child, "k", parent, "p"), "parent.p": (parent, "p", child, "k")})
+    assert {tuple(r) for r in orphans.collect()} == {("child.k", "1", 2), ("child.k", "3", 1), ("parent.p", "4", 1)}
+    absent = constraints.primary_key_violations({"child": (child, "k"), "parent": (parent, "p")})
+    assert {tuple(r) for r in absent.collect()} == {("child", "1", 2), ("child", "NULL", 1), ("parent", "2", 2), ("parent", "NULL", 1)}
+
+
+def test_a_refresh_writes_the_facts_anew(spark, scratch_dir, monkeypatch):
+    src = write_source(scratch_dir, [("r/a.json", ts(1), json.dumps(golden(821)))])
+    assert [r.balls_per_over for r in jobs.star_schema_refresh(spark, src).collect()] == [6]
+    build = star.fact_match
+    monkeypatch.setattr(star, "fact_match", lambda *a, **k: build(*a, **k).withColumn("balls_per_over", F.lit(8).cast("bigint")))
+    jobs.star_schema_refresh(spark, src)
+    assert [r.balls_per_over for r in jobs.fact_match(spark, src).collect()] == [8]

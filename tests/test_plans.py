@@ -3,7 +3,7 @@
 import pytest
 
 from lakestar.pipeline import CricketPipeline
-from lakestar.plans import clean, stats
+from lakestar.plans import clean, star, stats
 from lakestar.plans.deliveries import innings_summary_per_ball
 from lakestar.sources import landed
 
@@ -67,3 +67,23 @@ def test_documents_stay_where_they_are_when_versions_are_chosen(spark, small_dir
 def test_aggregates_are_partial_first(balls):
     p = plan(stats.batter_totals(balls))
     assert "partial_sum" in p
+
+
+def test_deliveries_move_once_for_all_player_roles(spark, small_dir):
+    p = CricketPipeline(spark, small_dir)
+    deliveries = p.clean_deliveries()
+    with_settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in with_settings}
+    try:
+        for k, v in with_settings.items():
+            spark.conf.set(k, v)
+        teams = p.dim_team().hint("broadcast")
+        lines = plan(star.fact_delivery(deliveries, teams, p.dim_player())).split("\n")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # The measures of a delivery pass one exchange; the others carry names and ids alone.
+    scans = [line for line in lines if "FileScan parquet" in line and "player_out_kind" in line]
+    wide = [line for line in lines if "Exchange hashpartitioning(coalesce(match_id" in line or "Exchange hashpartitioning(match_id" in line]
+    by_name = [line for line in lines if any(f"hashpartitioning({role}#" in line for role in ("bowler", "batter", "non_striker"))]
+    assert len(scans) == 1 and wide and not by_name
