@@ -10,6 +10,7 @@ Results never contain VARIANT values: documents are handed out as JSON text.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,19 @@ def raw_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     return _raw_text(_pipe(spark, source_dir).raw())
 
 
+def load_stage_folder(
+    spark: SparkSession, folder: str, prefix: str = "", file_name: Callable[[Column], Column] = lambda path: path
+) -> DataFrame:
+    """Load a folder of JSON match files into the raw match table of its own warehouse.
+
+    The warehouse also gets the folder's listing and the quarantine of files that can't be loaded.
+    ``prefix`` and ``file_name`` are those of :func:`lakestar.sources.landed.read_folder`.
+    """
+    p = CricketPipeline(spark, folder, landed_files=lambda: landed.read_folder(spark, folder, prefix, file_name), selection=f"prefix={prefix}|")
+    p.listing()
+    return _raw_text(p.raw())
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status, documents and first error position of every landed version (published)."""
     return _pipe(spark, source_dir).load_audit().drop("content_md5")

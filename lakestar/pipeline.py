@@ -9,6 +9,8 @@ layer without a ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,15 @@ class CricketPipeline:
         buckets: int | None = None,
         landed_before: str | None = None,
         enforce: bool = True,
+        landed_files: Callable[[], DataFrame] | None = None,
+        selection: str = "",
     ):
         """``landed_before`` (an ISO timestamp with its zone, e.g. ``2015-01-01T00:00:00Z``) restricts
         the landing table to earlier versions.
 
+        ``landed_files`` reads the landed files where they aren't a table or folder in ``source_dir``, and
+        ``selection`` says which of them it takes, so that another selection gets tables of its own.
+
         With ``enforce=False`` the declared not-null and width rules are not applied, so that tables can be
         inspected *before* publishing.  Layers without rules are shared, and so are tables that have
         been published, as these keep their rules; only what is left is built apart from them.
@@ -49,8 +56,11 @@ class CricketPipeline:
         self.source_dir = source_dir.rstrip("/")
         self.landed_before = landed_before
         self.enforce = enforce
+        self.landed_files = landed_files
         inputs = [self.path(LANDED_TABLE), self.path(LANDED_FOLDER), self.path(CORRECTIONS_TABLE)]
-        tag = f"landed_before={landed_before}" if landed_before else ""
+        if landed_files:
+            inputs.append(self.source_dir)
+        tag = selection + (f"landed_before={landed_before}" if landed_before else "")
         self.wh = Warehouse(spark, self.source_dir, warehouse_root, inputs, tag)
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "64"))
         self._memo: dict[str, DataFrame] = {}
@@ -62,7 +72,9 @@ class CricketPipeline:
 
     def landed(self) -> DataFrame:
         """The landing table, or the files of the landing folder where there is no table."""
-        if exists(self.spark, self.path(LANDED_TABLE)):
+        if self.landed_files:
+            files = self.landed_files()
+        elif exists(self.spark, self.path(LANDED_TABLE)):
             files = landed.read_landed(self.spark, self.path(LANDED_TABLE))
         else:
             files = landed.read_folder(self.spark, self.path(LANDED_FOLDER))
@@ -101,6 +113,10 @@ class CricketPipeline:
 
     # -------------------------------------------------------------- raw layer
 
+    def listing(self) -> DataFrame:
+        """Every landed file with its current size and time, empty and unloadable ones included."""
+        return self._layer("listing", lambda: landed.list_files(self.landed()))
+
     def versions(self) -> DataFrame:
         """Every landed version parsed once (documents, loadability, rejection reason)."""
         return self._layer("parsed_versions", lambda: landed.diagnosed_versions(self.landed()))

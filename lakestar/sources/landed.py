@@ -13,6 +13,8 @@ file with very many versions or copies is collapsed before it moves.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,29 +56,29 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LANDED_SCHEMA.names)
 
 
-def read_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """A folder of JSON files as landing rows: the path below ``folder``, its time and its text.
+def read_folder(
+    spark: SparkSession, folder: str, prefix: str = "", file_name: Callable[[Column], Column] = lambda path: path
+) -> DataFrame:
+    """A folder of JSON files as landing rows: name, time and text of every file.
 
-    Subfolders are read too, and an empty file gives a row with an empty text.  Only files whose
-    path below ``folder`` starts with ``prefix`` are read.
+    A file's name is its path below ``folder``, subfolders included, or what ``file_name`` makes of it where
+    files are stored under other names.  Only files whose name starts with ``prefix`` are read.  An empty file
+    gives a row with an empty text.  Spark lists the folder, in tasks if it has many subfolders.
     """
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     below = len(fs.makeQualified(root).toString().rstrip("/")) + 1
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    rows = files.select(
-        F.substring("path", F.lit(below + 1), F.length("path")).alias("file_name"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("content").cast("string").alias("content"),
-    )
-    # Spark's file sources pass over empty files, so those come from the folder's listing.
-    empty, listing = [], fs.listFiles(root, True)
-    while listing.hasNext():
-        status = listing.next()
-        if status.getLen() == 0 and status.getPath().getName()[0] not in "._":
-            landed_at = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
-            empty.append((status.getPath().toString()[below:], landed_at, ""))
-    return rows.unionAll(spark.createDataFrame(empty, LANDED_SCHEMA)).filter(F.col("file_name").startswith(prefix))
+    # Spark's file sources list empty files but pass over them, so these are what no row was read for.
+    listed = spark.createDataFrame([(unquote(path).replace(":///", ":/", 1),) for path in files.inputFiles()], "path string")
+    empty = []
+    for row in listed.join(files.select("path"), "path", "left_anti").toLocalIterator():
+        time = fs.getFileStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(row.path)).getModificationTime()
+        empty.append((row.path, dt.datetime.fromtimestamp(time / 1000, dt.timezone.utc), ""))
+    rows = files.select("path", F.col("modificationTime").alias("last_modified"), F.col("content").cast("string").alias("content"))
+    rows = rows.unionAll(spark.createDataFrame(empty, "path string, last_modified timestamp, content string"))
+    name = file_name(F.substring("path", F.lit(below + 1), F.length("path")))
+    return rows.select(name.alias("file_name"), "last_modified", "content").filter(F.col("file_name").startswith(prefix))
 
 
 def _once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakestar.session import source_key, warehouse_root
 
@@ -38,20 +39,23 @@ LAYOUT_VERSION = "4"
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the layout version and (path, length, modification time) of every file under ``paths``."""
+    """Hash of the layout version and (path, length, modification time) of every file under ``paths``.
+
+    Files in folders are listed and hashed by Spark, as there may be very many.
+    """
     h = hashlib.sha1(f"layout={LAYOUT_VERSION}".encode())
     for path in paths:
         fs, p = _fs(spark, path)
         if not fs.exists(p):
             h.update(f"missing:{path}".encode())
             continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
+        status = fs.getFileStatus(p)
+        entry = f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+        if status.isDirectory():
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+            entry = f"{status.getPath().toString()}|{len(files.inputFiles())}|{files.agg(total).first()[0]}"
+        h.update(entry.encode())
     return h.hexdigest()[:16]
 
 
