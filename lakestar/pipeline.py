@@ -10,6 +10,7 @@ layer without a ``_SUCCESS`` marker.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from lakestar.operators.constraints import require_not_null
 from lakestar.plans import clean, quality, repair, star
 from lakestar.plans.deliveries import ball_table, delivered, has_extra
 from lakestar.sources import landed
-from lakestar.storage import Warehouse, exists, is_published
+from lakestar.storage import LAYOUT_VERSION, Warehouse, exists, is_published, published_parts
 
 LANDED_TABLE = "match_files.parquet"
 LANDED_FOLDER = "match_files"
@@ -118,8 +119,30 @@ class CricketPipeline:
         return self._layer("listing", lambda: landed.list_files(self.landed()))
 
     def versions(self) -> DataFrame:
-        """Every landed version parsed once (documents, loadability, rejection reason)."""
-        return self._layer("parsed_versions", lambda: landed.diagnosed_versions(self.landed()))
+        """Every landed version with its documents, loadability and rejection reason.
+
+        Parsed versions are kept while the input changes: each load parses only versions that no earlier
+        one has, and adds them as a part of their own.
+        """
+        if "versions" in self._memo:
+            return self._memo["versions"]
+        store, version = f"{self.wh.root}/parsed-{LAYOUT_VERSION}", ["file_name", "last_modified"]
+        names = self.landed().select(*version)
+        parts = published_parts(self.spark, store)
+        part = f"{store}/{self.wh.version}"
+        if not is_published(self.spark, part):
+            files = self.landed()
+            if parts:
+                files = files.join(self.spark.read.parquet(*parts).select(*version), version, "left_anti")
+            landed.diagnosed_versions(files).write.mode("overwrite").parquet(part)
+            parts = published_parts(self.spark, store)
+        rows = [self.wh.read(p).withColumn("version_row", F.struct(F.lit(i).alias("part"), "version_row")) for i, p in enumerate(parts)]
+        every = reduce(DataFrame.unionAll, rows)
+        if len(parts) > 1:  # only names are compared, and few versions have left the input, so documents stay where they are
+            gone = every.select(*version).distinct().join(names, version, "left_anti")
+            every = every.join(gone, version, "left_anti")
+        self._memo["versions"] = every
+        return every
 
     def load_audit(self) -> DataFrame:
         """Status of every landed version; later loads consult it."""
@@ -195,7 +218,7 @@ class CricketPipeline:
 
     def dim_player(self) -> DataFrame:
         return self._dimension(
-            "dim_player", lambda ex: star.dim_player(self.clean_players(), self.dim_team(), ex, self.buckets)
+            "dim_player", lambda ex: star.dim_player(self.clean_players(), self.dim_team(), ex, self.buckets, strict=self.enforce)
         )
 
     def dim_date(self) -> DataFrame:

@@ -98,11 +98,13 @@ def team_names(matches: DataFrame) -> DataFrame:
     return names.filter(F.col("team_name").isNotNull()).distinct()
 
 
-def player_pairs(players: DataFrame, dim_team: DataFrame) -> DataFrame:
+def player_pairs(players: DataFrame, dim_team: DataFrame, strict: bool = True) -> DataFrame:
+    """Distinct (team_id, player_name); with ``strict`` a roster of an unknown team ends the job with an error that names it."""
     teams = dim_team.select(F.col("team_name").alias("country"), "team_id")
-    return players.select("country", "player_name").distinct().join(teams, "country", "left").select(
-        "team_id", "player_name"
-    ).distinct()
+    unknown = F.raise_error(F.concat(F.lit("no team_id for the players of: "), F.coalesce("country", F.lit("NULL")))).cast("bigint")
+    team_id = F.when(F.col("team_id").isNull(), unknown).otherwise(F.col("team_id")) if strict else F.col("team_id")
+    pairs = players.select("country", "player_name").distinct().join(teams, "country", "left")
+    return pairs.select(team_id.alias("team_id"), "player_name").distinct()
 
 
 def calendar(dates: DataFrame, date_col: str = "full_date") -> DataFrame:
@@ -178,9 +180,9 @@ def dim_team(matches: DataFrame, existing: DataFrame | None = None, buckets: int
 
 
 def dim_player(
-    players: DataFrame, teams: DataFrame, existing: DataFrame | None = None, buckets: int = 64
+    players: DataFrame, teams: DataFrame, existing: DataFrame | None = None, buckets: int = 64, strict: bool = True
 ) -> DataFrame:
-    added = extend_dimension(player_pairs(players, teams), existing, ["team_id", "player_name"], "player_id", buckets)
+    added = extend_dimension(player_pairs(players, teams, strict), existing, ["team_id", "player_name"], "player_id", buckets)
     return _complete(existing, added, ["player_id", "team_id", "player_name"])
 
 

@@ -34,6 +34,13 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def published_parts(spark: SparkSession, folder: str) -> list[str]:
+    """Published tables directly under ``folder``, by path."""
+    fs, p = _fs(spark, folder)
+    parts = sorted(s.getPath().toString() for s in fs.listStatus(p)) if fs.exists(p) else []
+    return [part for part in parts if is_published(spark, part)]
+
+
 # Bumped whenever a layer's content rules change, so layers built by older code are not reused.
 LAYOUT_VERSION = "4"
 

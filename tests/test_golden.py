@@ -346,3 +346,15 @@ def test_a_refresh_writes_the_facts_anew(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(star, "fact_match", lambda *a, **k: build(*a, **k).withColumn("balls_per_over", F.lit(8).cast("bigint")))
     jobs.star_schema_refresh(spark, src)
     assert [r.balls_per_over for r in jobs.fact_match(spark, src).collect()] == [8]
+
+
+def test_a_roster_of_an_unknown_team_is_named(spark, scratch_dir):
+    doc = golden(831)
+    doc["info"]["players"]["Gamma"] = ["G1"]
+    src = write_source(scratch_dir, [("u/a.json", ts(1), json.dumps(doc))])
+    with pytest.raises(Exception, match="no team_id for the players of: Gamma"):
+        jobs.dim_player(spark, src)
+    p = CricketPipeline(spark, src)
+    assert not p.wh_published(p.wh.dimension_path("dim_player"))
+    nulls = {(r.table_name, r.column_name): r.nulls for r in jobs.not_null_violations(spark, src).collect()}
+    assert nulls["dim_player", "team_id"] == 1

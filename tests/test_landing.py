@@ -81,3 +81,25 @@ def test_a_folder_of_files_loads_like_a_table(spark, scratch_dir):
     part = landed.read_folder(spark, f"{scratch_dir}/match_files", "cricket/")
     assert {r.file_name: r["size"] for r in landed.list_files(part).collect()} == {"cricket/json/1 é.json": len(texts["cricket/json/1 é.json"]), "cricket/json/2.json": 0}
     assert landed.load_raw(part).count() == 2
+
+
+def test_only_new_versions_are_parsed_when_the_input_grows(spark, scratch_dir, monkeypatch):
+    def land(*rows):
+        spark.createDataFrame(rows, landed.LANDED_SCHEMA).write.mode("overwrite").parquet(f"{scratch_dir}/match_files.parquet")
+
+    parsed, parse = [], landed.diagnosed_versions
+
+    def noted(files):
+        parsed.append(sorted(r.file_name for r in files.collect()))
+        return parse(files)
+
+    monkeypatch.setattr(landed, "diagnosed_versions", noted)
+    loaded = lambda: sorted((r.stg_file_name, r.stg_modified_ts.day) for r in CricketPipeline(spark, scratch_dir).raw().collect())
+    first, second, broken = ("a", at(1), DOC % 1), ("b", at(1), DOC % 2), ("c", at(1), "{")
+    land(first, second, broken)
+    assert loaded() == [("a", 1), ("b", 1)]
+    land(first, second, broken, ("a", at(2), DOC % 3))
+    assert loaded() == [("a", 2), ("b", 1)]
+    land(second, broken, ("d", at(2), DOC % 4))  # what has left the input leaves the table
+    assert loaded() == [("b", 1), ("d", 2)]
+    assert parsed == [["a", "b", "c"], ["a"], ["d"]]
