@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakestar.session import checkpoint_dir
 
 #: Rounds between two looks at the error; each is a join of the few team pairs, none reads matches.
-ROUNDS = 4
+ROUNDS = 8
 
 
 def team_ratings(matches: DataFrame, damping: float = 0.85, error: float = 1e-5) -> DataFrame:
@@ -32,20 +32,25 @@ def team_ratings(matches: DataFrame, damping: float = 0.85, error: float = 1e-5)
     record = F.inline(F.array(result("winner", F.col("n"), F.lit(0)), result("loser", F.lit(0), F.col("n"))))
     teams = beaten.select("kind", record).groupBy("kind", "team").agg(F.sum("w").alias("wins"), F.sum("l").alias("losses"))
     teams = teams.join(teams.groupBy("kind").agg(F.count("*").alias("teams")), "kind").checkpoint()
-    losses = teams.select("kind", F.col("team").alias("loser"), "losses")
-    shares = beaten.join(losses, ["kind", "loser"]).select("kind", "loser", F.col("winner").alias("team"), (F.col("n") / F.col("losses")).alias("share")).checkpoint()
+    losses = teams.select("kind", F.col("team").alias("loser"), "losses", "teams")
+    # Teams that never lost hand on the same to everyone, as damping does, so both only scale all ratings of a kind:
+    # they are left out until the end.  Each team also hands nothing to itself, which keeps it in the table.
+    edges = beaten.select("kind", "loser", F.col("winner").alias("team"), "n").unionAll(teams.select("kind", "team", "team", F.lit(0)))
+    shares = edges.join(losses, ["kind", "loser"]).select("kind", "loser", "team", F.coalesce(F.try_divide("n", "losses"), F.lit(0.0)).alias("share"), "teams").checkpoint()
 
-    rated = teams.withColumn("rating", 1 / F.col("teams"))
+    def handed_on(rated: DataFrame) -> DataFrame:
+        given = rated.withColumnRenamed("team", "loser").join(shares, ["kind", "loser"])
+        return given.groupBy("kind", "team").agg((1 / F.max("teams") + damping * F.sum(F.col("share") * F.col("rating"))).alias("rating"))
+
+    rated = teams.select("kind", "team", (1 / F.col("teams")).alias("rating"))
     while True:
         for _ in range(ROUNDS):
-            now = rated.drop("before")
-            gained = shares.join(now.select("kind", F.col("team").alias("loser"), "rating"), ["kind", "loser"])
-            gained = gained.groupBy("kind", "team").agg(F.sum(F.col("share") * F.col("rating")).alias("gained"))
-            spread = now.groupBy("kind").agg(F.sum(F.when(F.col("losses") == 0, F.col("rating")).otherwise(0.0)).alias("spread"))
-            received = F.coalesce("gained", F.lit(0.0)) + F.col("spread") / F.col("teams")
-            new = ((1 - damping) / F.col("teams") + damping * received).alias("rating")
-            rated = now.join(gained, ["kind", "team"], "left").join(spread, "kind").select(*teams.columns, F.col("rating").alias("before"), new)
+            rated = handed_on(rated)
         rated = rated.checkpoint()
+        compared = rated.withColumnRenamed("rating", "before").join(handed_on(rated), ["kind", "team"])
         off = damping / (1 - damping) * F.sum(F.abs(F.col("rating") - F.col("before"))) / F.min("rating")
-        if (rated.groupBy("kind").agg(off.alias("off")).agg(F.max("off")).first()[0] or 0) <= error:
-            return rated.select("kind.*", "team", "wins", "losses", "rating")
+        if (compared.groupBy("kind").agg(off.alias("off")).agg(F.max("off")).first()[0] or 0) <= error:
+            break
+    total = rated.groupBy("kind").agg(F.sum("rating").alias("total"))
+    scaled = rated.join(total, "kind").select("kind", "team", (F.col("rating") / F.col("total")).alias("rating"))
+    return teams.join(scaled, ["kind", "team"]).select("kind.*", "team", "wins", "losses", "rating")
