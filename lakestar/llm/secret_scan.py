@@ -27,6 +27,8 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{24,}", 0, 24),
     ("live", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*+(?![A-Za-z0-9+/_-])", 0, 20),
 ]
+#: Paths, addresses and names made of ordinary words and short numbers; a random value has digits amid its letters.
+WORDS = r"^[/_+-]*+(?:[A-Z]?+[a-z]++[0-9]?+|[0-9]{1,5}+)(?:[/_+-]++(?:[A-Z]?+[a-z]++[0-9]?+|[0-9]{1,5}+))++[/_+=-]*+$"
 HELD = ["start", "end", "owners", "repositories"]
 BASE_KINDS = [kind for kind, *_ in PATTERNS[:3]]
 
@@ -48,7 +50,7 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
                         F.length(m).alias("length"),
                         F.length(F.get(v, i)).alias("value_length"),
                         F.xxhash64(F.get(v, i)).alias("value"),
-                        (F.get(v, i).rlike("[0-9]") & F.get(v, i).rlike("[A-Za-z]")).alias("mixed"),
+                        (F.get(v, i).rlike("[0-9]") & F.get(v, i).rlike("[A-Za-z]") & ~F.get(v, i).rlike(WORDS)).alias("mixed"),
                     ),
                 ),
             ),
