@@ -11,6 +11,10 @@ Windows as long as the items are read wherever a document has two words in a row
 the start of an item.  Which ones these are, and which keys occur, is told to the tasks in two
 filters of fixed size; the keys themselves are joined by Spark, and every candidate is verified
 by its edit distance to the item.
+
+Long items are cut into parts, each of which is searched for like an item of its own.  Edits are
+spread over the parts, so at least one has no larger share of them than the whole item; where a
+part is found, the whole item is compared with the words around it.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from lakestar.llm.common import identified, stored
 
 #: Items of fewer words are too short to tell a leak from a phrase.
 LEAST_WORDS = 5
+#: Items of more words are cut into parts of at most so many.
+PART_WORDS = 64
 #: Places near an item's start at which a window may begin.
 STARTS = 8
 #: Walks, and words sampled from each.
@@ -35,6 +41,8 @@ WALKS, SAMPLES = 10, 4
 FILTER_BITS = 1 << 22
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[a-z0-9\x80-\U0010ffff]+")
+#: What both steps of verification return.
+_PLACE = "first_word long, n_words long, edits long"
 _KEYS = "key long, doc_id long, text_key long, start int, stretch string, before int"
 
 
@@ -77,7 +85,20 @@ def walk_keys(word: np.ndarray, stop: np.ndarray, at: np.ndarray, size: int) ->
     return keys
 
 
-def _item_keys(batches):
+def _parts(batches):
+    """The parts of every item: all its words if they are few, else equal shares of them in order."""
+    for batch in batches:
+        rows = []
+        for item, item_id, text in zip(*(batch.column(c).to_pylist() for c in ("item", "item_id", "text"))):
+            words = _words(text)
+            cuts = np.linspace(0, len(words), max(1, -(-len(words) // PART_WORDS)) + 1).astype(int).tolist()
+            rows += [(item, item_id, " ".join(words[a:b]), a, len(words)) for a, b in zip(cuts, cuts[1:])]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int32()))]
+        if columns:
+            yield pa.record_batch(columns, names=["item", "item_id", "text", "skipped", "whole"])
+
+
+def _part_keys(batches):
     for batch in batches:
         word, _, _, row = words_in(batch.column("text"))
         count = np.bincount(row, minlength=len(batch))
@@ -89,10 +110,10 @@ def _item_keys(batches):
                 k = chosen[sizes == size]
                 at = first[k] + skip
                 keys = walk_keys(word, first[k] + count[k], at, int(size))
-                items = pa.array(np.tile(batch.column("item").to_numpy()[k], WALKS))
+                parts = pa.array(np.tile(batch.column("part").to_numpy()[k], WALKS))
                 pair = np.tile(_pair(word, at, int(size)), WALKS).view(np.int64)
                 yield pa.record_batch(
-                    [keys.reshape(-1).view(np.int64), items, pair, np.full(len(items), size, np.int32)], names=["key", "item", "pair", "size"]
+                    [keys.reshape(-1).view(np.int64), parts, pair, np.full(len(parts), size, np.int32)], names=["key", "part", "pair", "size"]
                 )
 
 
@@ -138,35 +159,63 @@ def _document_keys(sizes: list[int], pairs: np.ndarray, keys_held: np.ndarray):
 
 def closest(item: list[str], words: list[str]) -> tuple[int, int, int]:
     """Fewest word edits that turn ``item`` into some run of ``words``, with the run's start and end."""
-    row = [(0, j) for j in range(len(words) + 1)]
-    for i, wanted in enumerate(item, 1):
-        above, row = row, [(i, 0)]
-        for j, word in enumerate(words, 1):
-            edits, start = above[j - 1]
-            best = (edits + (word != wanted), start)
-            row.append(min(best, (above[j][0] + 1, above[j][1]), (row[-1][0] + 1, row[-1][1])))
-    end = min(range(len(row)), key=lambda j: row[j][0])
-    return row[end][0], row[end][1], end
+    number = {word: i for i, word in enumerate(item)}
+    there = np.array([number.get(word, -1) for word in words], np.int64)
+    place = np.arange(len(words) + 1)
+    edit = 1 << 32  # edits and start of a run in one number, so that the least has fewest edits, then the first start
+    row = place
+    for word in item:
+        kept = row[:-1] + edit * (there != number[word])
+        row = row + edit
+        row[1:] = np.minimum(row[1:], kept)
+        row = np.minimum.accumulate(row - edit * place) + edit * place  # words that the item lacks
+    end = int(np.argmin(row >> 32))
+    return int(row[end]) >> 32, int(row[end]) & (edit - 1), end
 
 
 def _verify(most_edits: float):
+    """Parts near the words ``stretch``, of which ``before`` come before the window at ``start``."""
+
     def run(batches):
         for batch in batches:
-            keep, edits, first, size = [], [], [], []
-            columns = [batch.column(c).to_pylist() for c in ("stretch", "text", "start", "before")]
-            for stretch, text, start, before in zip(*columns):
-                item = _words(text)
-                fewest, a, b = closest(item, _words(stretch))
-                keep.append(fewest <= most_edits * len(item))
-                edits.append(fewest)
-                first.append(start - before + a)
-                size.append(b - a)
-            found = [*(batch.column(c) for c in ("doc_id", "text_key", "item_id")), pa.array(first, pa.int64()), pa.array(size, pa.int64()), pa.array(edits, pa.int64())]
-            yield pa.record_batch(found, names=["doc_id", "text_key", "item_id", "first_word", "n_words", "edits"]).filter(pa.array(keep, pa.bool_()))
+            places = []
+            for stretch, text, start, before in zip(*(batch.column(c).to_pylist() for c in ("stretch", "text", "start", "before"))):
+                part = _words(text)
+                edits, a, b = closest(part, _words(stretch))
+                places.append((start - before + a, b - a, edits, edits <= most_edits * len(part)))
+            yield _with_places(batch.select(["doc_id", "text_key", "item", "item_id", "skipped", "whole"]), places)
 
     return run
 
 
+def _verify_whole(most_edits: float):
+    """Whole items in the words of ``text`` around the place ``near`` where one of their parts suggests the start."""
+
+    def run(batches):
+        for batch in batches:
+            for a, b in T.pieces(T.buffer_of(batch.column("text"))[1]):
+                places, rows = [], batch.slice(a, b - a)
+                word, start, end, row = words_in(rows.column("text"))
+                data, first = T.buffer_of(rows.column("text"))[0], np.searchsorted(row, np.arange(b - a + 1))
+                for i, (wanted, near) in enumerate(zip(rows.column("wanted").to_pylist(), rows.column("near").to_pylist())):
+                    item = _words(wanted)
+                    shift = int(most_edits * len(item)) + 1
+                    low = min(max(first[i], first[i] + near - shift), first[i + 1])
+                    high = max(low, min(first[i + 1], first[i] + near + PART_WORDS + len(item) + 2 * shift))
+                    around = data[start[low] : end[high - 1]].tobytes().decode("utf-8", "replace") if low < high else ""
+                    edits, x, y = closest(item, _words(around))
+                    places.append((int(low - first[i]) + x, y - x, edits, edits <= most_edits * len(item)))
+                yield _with_places(rows.select(["doc_id", "text_key", "item_id"]), places)
+
+    return run
+
+
+def _with_places(batch: pa.RecordBatch, places: list[tuple[int, int, int, bool]]) -> pa.RecordBatch:
+    """``batch`` with first word, number of words and edits, for the rows whose last value is true."""
+    first, size, edits, kept = (pa.array([p[k] for p in places], pa.bool_() if k == 3 else pa.int64()) for k in range(4))
+    return pa.record_batch([*batch.columns, first, size, edits], names=[*batch.schema.names, "first_word", "n_words", "edits"]).filter(kept)
+
+
 def _words(text: str) -> list[str]:
     """Words as :func:`words_in` sees them: only A-Z are put in lower case."""
     return _WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
@@ -196,23 +245,45 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2) -
     words.  Words are runs of letters and digits, letters A-Z in lower case.
 
     NULL and empty texts hold nothing; items of fewer than ``LEAST_WORDS`` words are not looked for.
+    Texts and items of any length are compared whole.
     Repeated rows of documents or of the benchmark are reported once.
     """
-    items = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "text"))
-    keys = stored(items.select("item", "text").mapInArrow(_item_keys, "key long, item long, pair long, size int"), "items")
+    parts = items.mapInArrow(_parts, "item long, item_id long, text string, skipped int, whole int")
+    parts = stored(parts.withColumn("part", F.xxhash64("item", "skipped")), "parts")
+    keys = stored(parts.select("part", "text").mapInArrow(_part_keys, "key long, part long, pair long, size int"), "items")
     sizes = [r["size"] for r in keys.select("size").distinct().orderBy("size").collect()]
     scan = _document_keys(sizes, _filter_of("pair", keys), _filter_of("key", keys))
-    windows = identified(docs).mapInArrow(scan, _KEYS).join(keys.select("key", "item").distinct(), "key")
+    windows = identified(docs).mapInArrow(scan, _KEYS).join(keys.select("key", "part").distinct(), "key")
     # Windows of one copy overlap; one for each of its possible places is enough.
-    candidates = windows.groupBy("doc_id", "text_key", "item", F.floor(F.col("start") / STARTS)).agg(F.min(F.struct("start", "before", "stretch")).alias("w"))
-    found = candidates.select("doc_id", "text_key", "item", "w.*").join(items, "item").mapInArrow(
-        _verify(most_edits), "doc_id long, text_key long, item_id long, first_word long, n_words long, edits long"
+    candidates = windows.groupBy("doc_id", "text_key", "part", F.floor(F.col("start") / STARTS)).agg(F.min(F.struct("start", "before", "stretch")).alias("w"))
+    found = candidates.select("doc_id", "text_key", "part", "w.*").join(parts, "part").mapInArrow(
+        _verify(most_edits), "doc_id long, text_key long, item long, item_id long, skipped int, whole int, " + _PLACE
     )
+    place = ["doc_id", "text_key", "item_id", "first_word", "n_words", "edits"]
+    if parts.filter(F.col("whole") > PART_WORDS).isEmpty():
+        found = found.select(place)
+    else:
+        found = stored(found, "found")
+        found = found.filter(F.col("whole") <= PART_WORDS).select(place).unionAll(_whole_items(docs, items, found.filter(F.col("whole") > PART_WORDS), most_edits))
     closest_place = F.min(F.struct("edits", "first_word", "n_words")).alias("c")
     return found.groupBy("doc_id", "text_key", "item_id").agg(closest_place).select("doc_id", "text_key", "item_id", "c.first_word", "c.n_words", "c.edits")
 
 
+def _whole_items(docs: DataFrame, items: DataFrame, parts_found: DataFrame, most_edits: float) -> DataFrame:
+    """The long items that documents hold where parts of them were found."""
+    start = F.col("first_word") - F.col("skipped")
+    near = parts_found.groupBy("doc_id", "text_key", "item", F.floor(start / PART_WORDS)).agg(F.min(start).cast("int").alias("near"))
+    wanted = near.join(items.select("item", "item_id", F.col("text").alias("wanted")), "item")
+    spots = stored(wanted.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "item_id", "wanted", "near"), "spots")
+    texts = identified(docs).dropDuplicates(["doc_id", "text_key"])
+    there = texts.join(spots, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
+    return there.select("doc_id", "text_key", "item_id", "text", "wanted", "near").mapInArrow(
+        _verify_whole(most_edits), "doc_id long, text_key long, item_id long, " + _PLACE
+    )
+
+
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     leaks = find_leaks(docs, benchmark, most_edits).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct()

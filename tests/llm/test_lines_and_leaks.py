@@ -78,6 +78,48 @@ def test_finds_edited_items_and_nothing_else(leaky):
     assert len(got) >= 0.97 * len(held)
 
 
+def _slow_closest(item, words):
+    """Fewest edits from ``item`` to a run of ``words``, one run's start after the other."""
+    best = len(item)
+    for start in range(len(words)):
+        row = list(range(len(words) - start + 1))
+        for i, wanted in enumerate(item, 1):
+            above, row = row, [i]
+            for j, word in enumerate(words[start:], 1):
+                row.append(min(above[j - 1] + (word != wanted), above[j] + 1, row[-1] + 1))
+        best = min(best, *row)
+    return best
+
+
+def test_closest_run_has_fewest_edits():
+    rng = random.Random(8)
+    for _ in range(200):
+        item, words = ([rng.choice("abc") for _ in range(rng.randrange(1, top))] for top in (7, 10))
+        edits, start, end = closest(item, words)
+        assert edits == _slow_closest(item, words)
+        assert closest(item, words[start:end])[0] == edits
+
+
+@pytest.mark.parametrize("share", [0.0, 0.1, 0.2])
+def test_finds_what_comparing_everything_finds_for_items_of_any_length(spark, documents, prose, share):
+    rng = random.Random(6)
+    items = [(i, prose(700 + i, n)) for i, n in enumerate([5, 12, 40, 64, 65, 90, 120, 128, 129, 150, 180, 200, 220, 250, 600])]
+    rows = []
+    for d in range(90):
+        body = items[d % len(items)][1].split()
+        rows.append((d, f"{prose(d, rng.randrange(80))} {' '.join(_edited(body, rng, int(share * len(body))))} {prose(2000 + d, rng.randrange(80))}"))
+    rows.append((500, " ".join(items[9][1].split()[:60])))  # a part of an item only
+    held = {(d, i) for d, text in rows for i, item in items if closest(item.split(), text.split())[0] <= 0.2 * len(item.split())}
+    found = find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {(r.doc_id, r.item_id) for r in found}
+    assert got <= held and len(held) >= 90
+    assert len(got) >= 0.9 * len(held)
+    words, texts = dict(items), dict(rows)
+    for r in found:
+        run = texts[r.doc_id].split()[r.first_word : r.first_word + r.n_words]
+        assert closest(words[r.item_id].split(), run)[0] == r.edits
+
+
 def test_drops_leaking_documents(leaky, documents):
     docs, benchmark, held = leaky
     leaking = {r.doc_id for r in find_leaks(docs, benchmark).collect()}
