@@ -5,8 +5,8 @@ epochs first; only what is left of the share selects documents.  That selection
 Efraimidis and Spirakis: every document draws an exponential key divided by its quality weight,
 and documents are taken by ascending key until the budget of words is spent.
 
-A source may hold a third of the corpus, so its running total is built from buckets of the key:
-totals per bucket first, then positions inside each bucket.
+A source may hold a third of the corpus, so no task puts all of it in order: documents are sorted
+in ranges of about equal size, and running totals are carried from range to range.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from lakestar.llm.common import SPACE, stored, words_of
 
 #: No source is taken more than this many times over.
 MOST_EPOCHS = 3
-#: Documents of one source that are put in order in one task.
-BUCKET_ROWS = 50_000
 
 
 def prose_weight(text: Column) -> Column:
@@ -29,13 +27,13 @@ def prose_weight(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
-    """(source_key, source_size, documents, target) from (source_key, size).
+    """(source_key, source_size, target) from (source_key, size).
 
     Sources in order of their key weigh ``weights`` in turn and share the total size by weight.
     A target stops at ``MOST_EPOCHS`` times its source's size, and the excess is shared again
     among the others until none is above.
     """
-    totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    totals = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     ranked = stored(totals.orderBy("source_key").withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "sources")
     parts = ranked.groupBy("part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     offsets = parts.withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n")).drop("n")
@@ -51,7 +49,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
         if now["capped"] == capped or not now["free"]:
             break
         level, capped = (now["total"] - (now["held"] or 0)) / now["free"], now["capped"]
-    return weighed.select("source_key", "source_size", "documents", F.least(F.col("weight") * F.lit(level), most.cast("double")).alias("target"))
+    return weighed.select("source_key", "source_size", F.least(F.col("weight") * F.lit(level), most.cast("double")).alias("target"))
+
+
+def in_ranges(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with the number of its ``range``: stretches of about equal size in order of source, key and document."""
+    in_order = keyed.orderBy("source_key", "key", "doc_id", "text_key")
+    return stored(in_order.withColumn("range", F.spark_partition_id()), "ranges")
 
 
 def mix(docs: DataFrame, seed: int = 1, weight=prose_weight) -> DataFrame:
@@ -80,16 +84,16 @@ def mix(docs: DataFrame, seed: int = 1, weight=prose_weight) -> DataFrame:
     keyed = (
         rows.join(source_targets(rows), "source_key")
         .withColumn("key", -F.log(draw) / F.col("quality"))
-        .withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("documents") / BUCKET_ROWS)))
         .withColumn("epochs", F.when(F.col("source_size") > 0, F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(MOST_EPOCHS))).otherwise(0))
         .withColumn("budget", F.floor(F.col("target") - F.col("epochs") * F.col("source_size")))
     )
-    buckets = keyed.groupBy("source_key", "bucket").agg(F.sum("size").alias("held"))
-    offsets = buckets.select("source_key", "bucket", (F.sum("held").over(Window.partitionBy("source_key").orderBy("bucket")) - F.col("held")).alias("before"))
-    order = Window.partitionBy("source_key", "bucket").orderBy("key", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = in_ranges(keyed)
+    ranges = ranged.groupBy("source_key", "range").agg(F.sum("size").alias("held"))
+    offsets = ranges.select("source_key", "range", (F.sum("held").over(Window.partitionBy("source_key").orderBy("range")) - F.col("held")).alias("before"))
+    order = Window.partitionBy("source_key", "range").orderBy("key", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.col("before") + F.sum("size").over(order) - F.col("size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("budget") - start))
-    return keyed.join(offsets, ["source_key", "bucket"]).select(
+    return ranged.join(offsets, ["source_key", "range"]).select(
         "doc_id", "text_key", "size", "source_size", "target", (F.col("epochs") * F.col("size") + part).cast("long").alias("taken")
     )
 

@@ -100,13 +100,13 @@ def test_closest_run_has_fewest_edits():
         assert closest(item, words[start:end])[0] == edits
 
 
-@pytest.mark.parametrize("share", [0.0, 0.1, 0.2])
-def test_finds_what_comparing_everything_finds_for_items_of_any_length(spark, documents, prose, share):
+def test_finds_what_comparing_everything_finds_for_items_of_any_length(spark, documents, prose):
     rng = random.Random(6)
     items = [(i, prose(700 + i, n)) for i, n in enumerate([5, 12, 40, 64, 65, 90, 120, 128, 129, 150, 180, 200, 220, 250, 600])]
     rows = []
     for d in range(90):
         body = items[d % len(items)][1].split()
+        share = (0.2, 0.1, 0.2, 0.0, 0.2, 0.2)[d // len(items)]
         rows.append((d, f"{prose(d, rng.randrange(80))} {' '.join(_edited(body, rng, int(share * len(body))))} {prose(2000 + d, rng.randrange(80))}"))
     rows.append((500, " ".join(items[9][1].split()[:60])))  # a part of an item only
     held = {(d, i) for d, text in rows for i, item in items if closest(item.split(), text.split())[0] <= 0.2 * len(item.split())}
