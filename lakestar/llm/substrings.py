@@ -7,7 +7,7 @@ out of reach, so suffixes are taken in *runs* and settled from coarse to fine:
 
 1. The windows of ``length`` bytes that start next to each other and share the same smallest
    *gram* form a run.  Equal windows have the same smallest gram wherever they stand.
-2. Runs are sorted by their leading tokens (the gram, then the whole run): sampled splitters
+2. Runs are sorted by the leading bytes of their gram, then by hashes of gram and run: sampled splitters
    deal them into ranges, each range is sorted locally and neighbours are compared.  A gram that
    stands alone proves that none of its windows repeats; a run equal to an earlier one repeats
    as a whole.  Only runs that share a gram but differ stay open, mostly at the ends of copied
@@ -32,11 +32,11 @@ from lakestar.llm import textbytes as T
 from lakestar.llm.common import identified, stored
 
 #: One row for each run.  ``doc`` orders documents, ``tag`` tells texts under one doc_id apart.
-RUNS = "core long, cover long, doc long, tag int, start int, windows int, settled boolean"
+RUNS = "lead long, core long, cover long, doc long, tag int, start int, windows int, settled boolean"
 _ARROW = pa.schema(
-    [("core", pa.int64()), ("cover", pa.int64()), ("doc", pa.int64()), ("tag", pa.int32()), ("start", pa.int32()), ("windows", pa.int32()), ("settled", pa.bool_())]
+    [("lead", pa.int64()), ("core", pa.int64()), ("cover", pa.int64()), ("doc", pa.int64()), ("tag", pa.int32()), ("start", pa.int32()), ("windows", pa.int32()), ("settled", pa.bool_())]
 )
-_SORT = ["core", "cover", "doc", "tag", "start"]
+_SORT = ["lead", "core", "cover", "doc", "tag", "start"]
 #: Documents without an id come after all others.
 _LAST = (1 << 63) - 1
 _CHUNK = 1 << 16
@@ -58,11 +58,19 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _leading(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """The first bytes at each place, eight at most, as a number in the order of the bytes."""
+    out = np.zeros(len(at), np.uint64)
+    for k in range(8):
+        out = out << np.uint64(8) | (data[at + k] if k < size else np.uint64(0))
+    return (out ^ np.uint64(1 << 63)).view(np.int64)
+
+
 def text_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of the windows in each text: core, cover, start in ``data``, windows, settled.
+    """Runs of the windows in each text: lead, core, cover, start in ``data``, windows, settled.
 
-    ``core`` is the hash of a gram that every window of the run holds, ``cover`` that of all its
-    bytes.  Where a run holds its gram more than once, windows may repeat inside it; the later
+    ``core`` is the hash of a gram that every window of the run holds, ``lead`` are the gram's first
+    bytes, and ``cover`` is the hash of all the run's bytes.  Where a run holds its gram more than once, windows may repeat inside it; the later
     ones come as runs of their own that are settled: they are repeats whatever else there is.
     """
     width = length - gram + 1
@@ -91,9 +99,10 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
         i = np.flatnonzero(new)
         size = np.diff(np.append(i, len(start)))
         begin = start[i]
-        core = hashes[(first[begin] & low).astype(np.int64)]
+        held = (first[begin] & low).astype(np.int64)
+        lead, core = _leading(part, held, gram), hashes[held]
         once = (first[begin] & low) == low - (last[begin + size - 1] & low)
-        out = [core[once], begin[once], size[once], np.zeros(once.sum(), bool)]
+        out = [lead[once], core[once], begin[once], size[once], np.zeros(once.sum(), bool)]
         if not once.all():
             run = np.repeat(np.flatnonzero(~once), size[~once])
             window = _ranges(begin[~once], size[~once])
@@ -104,15 +113,15 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
             new = np.ones(len(run), bool)
             new[1:] = (run[1:] != run[:-1]) | (again[1:] != again[:-1])
             i = np.flatnonzero(new)
-            more = [core[run[i]], window[i], np.diff(np.append(i, len(run))), again[i]]
+            more = [lead[run[i]], core[run[i]], window[i], np.diff(np.append(i, len(run))), again[i]]
             out = [np.concatenate(x) for x in zip(out, more)]
-        core, begin, size, settled = out
-        yield core, T.stretch_hash(sums, begin, begin + size + length - 1), begin + at, size, settled
+        lead, core, begin, size, settled = out
+        yield lead, core, T.stretch_hash(sums, begin, begin + size + length - 1), begin + at, size, settled
 
 
-def _batch(core, cover, doc, tag, start, windows, settled) -> pa.RecordBatch:
+def _batch(lead, core, cover, doc, tag, start, windows, settled) -> pa.RecordBatch:
     signed = [np.ascontiguousarray(x).view(np.int64) for x in (core, cover)]
-    return pa.record_batch([*signed, doc, tag, start.astype(np.int32), windows.astype(np.int32), settled], schema=_ARROW)
+    return pa.record_batch([lead, *signed, doc, tag, start.astype(np.int32), windows.astype(np.int32), settled], schema=_ARROW)
 
 
 def _document_runs(length: int, gram: int):
@@ -120,9 +129,9 @@ def _document_runs(length: int, gram: int):
         for batch in batches:
             data, offsets = T.buffer_of(batch.column("text"))
             doc, tag = batch.column("doc").to_numpy(), batch.column("tag").to_numpy()
-            for core, cover, start, windows, settled in text_runs(data, offsets, length, gram):
+            for lead, core, cover, start, windows, settled in text_runs(data, offsets, length, gram):
                 row = np.searchsorted(offsets, start, side="right") - 1
-                yield _batch(core, cover, doc[row], tag[row], start - offsets[row], windows, settled)
+                yield _batch(lead, core, cover, doc[row], tag[row], start - offsets[row], windows, settled)
 
     return run
 
@@ -142,9 +151,9 @@ def _open_runs(length: int, gram: int):
             for first, last in T.pieces(limits):
                 part = data[_ranges(offsets[row[first:last]] + start[first:last], size[first:last])]
                 edges = limits[first : last + 1] - limits[first]
-                for core, cover, at, windows, settled in text_runs(part, edges, length, gram):
+                for lead, core, cover, at, windows, settled in text_runs(part, edges, length, gram):
                     k = np.searchsorted(edges, at, side="right") - 1
-                    yield _batch(core, cover, doc[row[first + k]], tag[row[first + k]], start[first + k] + at - edges[k], windows, settled)
+                    yield _batch(lead, core, cover, doc[row[first + k]], tag[row[first + k]], start[first + k] + at - edges[k], windows, settled)
 
     return run
 
@@ -157,7 +166,7 @@ def _compare(batches):
 
     def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
-        core, cover, doc, tag, start, _, settled = (table.column(i).to_numpy() for i in range(7))
+        core, cover, doc, tag, start, _, settled = (table.column(i).to_numpy() for i in range(1, 8))
         keep = settled.copy()
         rows = np.flatnonzero(~settled)
         again = np.zeros(len(rows), bool)
@@ -171,7 +180,7 @@ def _compare(batches):
             unsure = np.bincount(group, new_run) > 1
             unsure[[0, -1]] = True
             keep[rows] = again | unsure[group]
-        table = table.set_column(6, "settled", pa.array(_put(settled, rows, again)))
+        table = table.set_column(7, "settled", pa.array(_put(settled, rows, again)))
         return table.filter(pa.array(keep)).combine_chunks()
 
     held, size = [], 0

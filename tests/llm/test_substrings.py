@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from lakestar.llm.substrings import remove_repeated_substrings
+from lakestar.llm.substrings import remove_repeated_substrings, text_runs
 
 
 def brute_force(rows, length):
@@ -73,3 +74,10 @@ def test_repeated_rows_get_equal_results(documents, prose):
 
 def test_empty_table(documents):
     assert remove_repeated_substrings(documents([])).count() == 0
+
+
+def test_runs_sort_in_the_order_of_their_bytes():
+    data = np.frombuffer("the quick brown fox, zé, 春の朝 and 9 more; a\n".encode(), np.uint8)
+    runs = [(int(n), data[i : i + 8].tobytes()) for lead, _, _, start, _, _ in text_runs(data, np.array([0, len(data)]), 12, 12) for n, i in zip(lead, start)]
+    assert len(runs) == len(data) - 11
+    assert [b for _, b in sorted(runs)] == sorted(b for _, b in runs)
