@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakestar.plans import clean, quality, repair, star
 from lakestar.sources import landed
-from lakestar.storage import is_published
+from lakestar.storage import is_published, write_table
 
 FILE, NUMBER = "stg_file_name", "match_type_number"
 #: Tables whose changes the log counts.
@@ -53,7 +53,7 @@ class StarRefresh:
         return self.spark.read.option("basePath", base).parquet(*[f"{base}/run={n}" for n in runs])
 
     def _write(self, kind: str, run: int, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{self.state}/{kind}/run={run}")
+        write_table(rows, f"{self.state}/{kind}/run={run}")
         return self._read(kind, [run])
 
     def _write_all(self, run: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -4,12 +4,14 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lakestar.functions.json_diagnostics import diagnose
 from lakestar.pipeline import CricketPipeline
 from lakestar.sources import landed
 from lakestar.sources.incremental import IncrementalLoader
+from lakestar.storage import BATCH_ROWS, DOCUMENTS_AT_ONCE
 
 DOC = '{"meta": {}, "info": {"x": %s}, "innings": []}'
 
@@ -103,3 +105,16 @@ def test_only_new_versions_are_parsed_when_the_input_grows(spark, scratch_dir, m
     land(second, broken, ("d", at(2), DOC % 4))  # what has left the input leaves the table
     assert loaded() == [("b", 1), ("d", 2)]
     assert parsed == [["a", "b", "c"], ["a"], ["d"]]
+
+
+def test_documents_are_stored_so_that_few_are_read_at_once(spark, scratch_dir):
+    rows = [(f"{i}.json", at(1), DOC % i) for i in range(1000)]
+    files(spark, rows).coalesce(1).write.parquet(f"{scratch_dir}/in/match_files.parquet")
+    before = spark.conf.get(BATCH_ROWS)
+    pipeline = CricketPipeline(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    pipeline.listing()
+    for table in (pipeline.versions(), pipeline.raw()):
+        stored = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in table.inputFiles()]
+        groups = [part.row_group(i).num_rows for part in stored for i in range(part.num_row_groups)]
+        assert sum(groups) == 1000 and max(groups) <= DOCUMENTS_AT_ONCE
+    assert spark.conf.get(BATCH_ROWS) == before
