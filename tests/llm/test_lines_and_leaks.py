@@ -1,5 +1,6 @@
 """Fuzzy line deduplication and benchmark leaks on small texts built for the test."""
 
+import os
 import random
 
 import pytest
@@ -39,6 +40,19 @@ def test_keeps_first_of_like_lines(documents, prose):
     assert remove_repeated_lines(documents([])).count() == 0
 
 
+def test_lines_leave_no_texts_or_buckets_behind(spark, documents, prose, scratch_dir):
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(scratch_dir)
+    try:
+        texts = [prose(1, 20), prose(1, 20) + "x", prose(2, 20)]
+        out = remove_repeated_lines(documents(list(enumerate(texts))))
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        assert {name.split("-")[0] for name in os.listdir(f"{folder}/corpus")} <= {"lines", "links", "pairs"}
+        assert {r.doc_id: r._removed for r in out.collect()} == {0: 0, 1: 1, 2: 0}
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+
+
 def test_closest_run():
     assert closest("a b c".split(), "x a b c y".split()) == (0, 1, 4)
     assert closest("a b c d".split(), "x a c d y".split())[0] == 1
