@@ -11,7 +11,7 @@ from lakestar.functions.json_diagnostics import diagnose
 from lakestar.pipeline import CricketPipeline
 from lakestar.sources import landed
 from lakestar.sources.incremental import IncrementalLoader
-from lakestar.storage import BATCH_ROWS, DOCUMENTS_AT_ONCE
+from lakestar.storage import BATCH_ROWS, DOCUMENTS_AT_ONCE, SPLIT_DOCUMENTS
 
 DOC = '{"meta": {}, "info": {"x": %s}, "innings": []}'
 
@@ -118,3 +118,13 @@ def test_documents_are_stored_so_that_few_are_read_at_once(spark, scratch_dir):
         groups = [part.row_group(i).num_rows for part in stored for i in range(part.num_row_groups)]
         assert sum(groups) == 1000 and max(groups) <= DOCUMENTS_AT_ONCE
     assert spark.conf.get(BATCH_ROWS) == before
+
+
+def test_documents_are_stored_in_one_piece(spark, scratch_dir):
+    files(spark, [(f"{i}.json", at(1), DOC % i) for i in range(100)]).write.parquet(f"{scratch_dir}/in/match_files.parquet")
+    before = spark.conf.get(SPLIT_DOCUMENTS)
+    table = CricketPipeline(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").raw()
+    for path in table.inputFiles():
+        columns = {column.path for column in pq.ParquetFile(path.removeprefix("file://")).schema}
+        assert {c for c in columns if c.startswith("info.")} == {"info.value", "info.metadata"}
+    assert spark.conf.get(SPLIT_DOCUMENTS) == before
