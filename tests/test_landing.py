@@ -7,6 +7,8 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from lakestar import jobs
+from lakestar.functions import variant as V
 from lakestar.functions.json_diagnostics import diagnose
 from lakestar.pipeline import CricketPipeline
 from lakestar.sources import landed
@@ -128,3 +130,20 @@ def test_documents_are_stored_in_one_piece(spark, scratch_dir):
         columns = {column.path for column in pq.ParquetFile(path.removeprefix("file://")).schema}
         assert {c for c in columns if c.startswith("info.")} == {"info.value", "info.metadata"}
     assert spark.conf.get(SPLIT_DOCUMENTS) == before
+
+
+def test_a_stage_folder_is_listed_once(spark, scratch_dir, monkeypatch):
+    for i in range(3):
+        with open(f"{scratch_dir}/{i}.json", "w") as out:
+            out.write(DOC % i if i else "")
+    listed, read_folder = [], landed.read_folder
+    monkeypatch.setattr(landed, "read_folder", lambda *args: listed.append(args) or read_folder(*args))
+    assert {r.stg_file_name for r in jobs.load_stage_folder(spark, scratch_dir).collect()} == {"1.json", "2.json"}
+    assert len(listed) == 1
+
+
+def test_arrays_and_objects_are_told_apart(spark):
+    texts = ['[{"a": 1}, "x", 2, null, [true]]', "[]", '{"a": {"b": 1}, "c": "x", "d": [1]}', "{}", '"x"', "1", "true", "null"]
+    value = F.parse_json("text")
+    kinds = spark.createDataFrame([(t,) for t in texts], "text string").select(V.is_array(value), V.is_object(value))
+    assert [tuple(r) for r in kinds.collect()] == [(True, False)] * 2 + [(False, True)] * 2 + [(False, False)] * 4
