@@ -36,6 +36,13 @@ def test_json_parsed_once_per_row(spark, small_dir):
         assert plan(df).count("from_json") + plan(df).count("JsonToStructsEvaluator") == 2
 
 
+def test_no_documents_wait_for_python(spark, small_dir):
+    files = landed.read_landed(spark, f"{small_dir}/match_files.parquet")
+    assert "ArrowEvalPython" not in plan(landed.diagnosed_versions(files))
+    audit = plan(landed.audit_of(CricketPipeline(spark, small_dir).versions()))
+    assert "ArrowEvalPython" in audit and "docs:" not in audit
+
+
 def test_version_choice_collapses_before_the_shuffle(spark, small_dir):
     files = landed.read_landed(spark, f"{small_dir}/match_files.parquet")
     p = plan(landed.load_raw(files))
